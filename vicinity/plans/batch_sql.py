@@ -320,3 +320,9 @@ JOIN ({_customers_from_lines(False)}) c ON c.ID = t.CustID
 WHERE c.Age BETWEEN 18 AND 25
 GROUP BY t.CustID, c.Age
 """
+
+FLAG_INFECTED_SQL = """
+SELECT p.id, p.x, p.y,
+       CASE WHEN EXISTS (SELECT 1 FROM infected i WHERE i.id = p.id) THEN 'yes' ELSE 'no' END AS infected
+FROM people p
+"""

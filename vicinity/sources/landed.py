@@ -79,6 +79,15 @@ def _point_checks(df: DataFrame) -> DataFrame:
     return df.withColumn("kind", kind).withColumn("_ok", F.coalesce(ok, F.lit(False)))
 
 
+def _point_values(f: Column) -> list[Column]:
+    return [
+        parse_integer(field(f, 0), "bigint").alias("id"),
+        parse_integer(field(f, 1), "int").alias("x"),
+        parse_integer(field(f, 2), "int").alias("y"),
+        F.when(F.col("kind") == "people-some-infected", empty_to_null(field(f, 3))).alias("status"),
+    ]
+
+
 def read_point_lines(lines: DataFrame) -> DataFrame:
     """Well-formed point lines as ``(kind, id, x, y, status)``.
 
@@ -88,13 +97,25 @@ def read_point_lines(lines: DataFrame) -> DataFrame:
     empty (NULL). Status is kept exactly as written, empty being NULL.
     """
     checked = _point_checks(clean_lines(lines)).where(F.col("_ok"))
-    f = F.col("fields")
+    return checked.select("kind", *_point_values(F.col("fields")))
+
+
+def sorted_point_lines(lines: DataFrame) -> DataFrame:
+    """Every non-empty point line once, either parsed or set aside.
+
+    Columns ``kind, id, x, y, status`` are filled for well-formed lines and
+    ``source_file, line_no, line`` for the others; ``good`` tells which. One
+    pass over the text serves both the loaded rows and the quarantine.
+    """
+    checked = _point_checks(clean_lines(lines))
+    good = F.col("_ok")
     return checked.select(
-        "kind",
-        parse_integer(field(f, 0), "bigint").alias("id"),
-        parse_integer(field(f, 1), "int").alias("x"),
-        parse_integer(field(f, 2), "int").alias("y"),
-        F.when(F.col("kind") == "people-some-infected", empty_to_null(field(f, 3))).alias("status"),
+        F.when(good, F.col("kind")).alias("kind"),
+        *[F.when(good, v).alias(n) for v, n in zip(_point_values(F.col("fields")), ["id", "x", "y", "status"])],
+        F.when(~good, F.col("source_file")).alias("source_file"),
+        F.when(~good, F.col("line_no")).alias("line_no"),
+        F.when(~good, F.col("line")).alias("line"),
+        good.alias("good"),
     )
 
 
@@ -103,6 +124,11 @@ def point_line_rejects(lines: DataFrame) -> DataFrame:
     return _point_checks(clean_lines(lines)).where(~F.col("_ok")).select("source_file", "line_no", "line")
 
 
+SORTED_POINTS_DDL = (
+    "kind STRING, id BIGINT, x INT, y INT, status STRING, source_file STRING, line_no BIGINT, line STRING, good BOOLEAN"
+)
+
+
 def points_of_kind(points: DataFrame, kind: str) -> DataFrame:
     """``(id, x, y)`` rows of one file kind."""
     return points.where(F.col("kind") == kind).select("id", "x", "y")
