@@ -155,6 +155,12 @@ def contacts_per_person(people: DataFrame, infected: DataFrame, radius: float =
     return pairs.groupBy("person_id").agg(F.count(F.lit(1)).alias("num_infected"))
 
 
+def contact_edges(people: DataFrame, infected: DataFrame, radius: float = RADIUS) -> DataFrame:
+    """Distinct (person id, infected id) contact pairs as graph edges ``(a, b)``."""
+    pairs = _pairs(people, infected, radius, people_have_copies=False)
+    return pairs.select(F.col("person_id").alias("a"), F.col("infected_id").alias("b")).distinct()
+
+
 def infected_without_contacts(people: DataFrame, infected: DataFrame, radius: float = RADIUS) -> DataFrame:
     """Distinct infected ids none of whose rows is near a people row with another id."""
     counts = count_near(infected, people, radius, exclude="id")

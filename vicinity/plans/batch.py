@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vicinity.operators import contacts, purchases
+from vicinity.operators import contacts, graph, purchases
 from vicinity.sources import landed
 from vicinity.sources.tables import load_table
 
@@ -69,6 +69,15 @@ def contact_pairs_at_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     return contacts.contact_pairs(*_people(spark, data_dir), radius=15)
 
 
+def exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.exposure_hops(*_people(spark, data_dir), radius=6, max_hops=3)
+
+
+def contact_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    edges = contacts.contact_edges(*_people(spark, data_dir))
+    return graph.clusters(edges)
+
+
 # -- purchases ---------------------------------------------------------------------
 
 

@@ -86,6 +86,29 @@ FROM people p JOIN infected i ON {_d2('p', 'i')} <= 36 AND p.id <> i.id
 GROUP BY 1, 2
 """
 
+EXPOSURE_HOPS_SQL = f"""
+WITH RECURSIVE walk(id, hop) AS (
+  SELECT DISTINCT p.id, 1 FROM people p JOIN infected i ON {_d2('p', 'i')} <= 36 AND p.id <> i.id
+  UNION
+  SELECT DISTINCT p.id, w.hop + 1
+  FROM walk w JOIN people q ON q.id = w.id JOIN people p ON {_d2('p', 'q')} <= 36 AND p.id <> q.id
+  WHERE w.hop < 3)
+SELECT id AS person_id, CAST(min(hop) AS INTEGER) AS hop
+FROM walk WHERE id NOT IN (SELECT id FROM infected)
+GROUP BY id
+"""
+
+CONTACT_CLUSTERS_SQL = f"""
+WITH RECURSIVE edges AS (
+  SELECT DISTINCT p.id AS a, i.id AS b FROM people p JOIN infected i ON {_d2('p', 'i')} <= 36 AND p.id <> i.id),
+und AS (SELECT a, b FROM edges UNION SELECT b, a FROM edges),
+reach(id, r) AS (
+  SELECT a, a FROM und
+  UNION
+  SELECT reach.id, und.b FROM reach JOIN und ON reach.r = und.a)
+SELECT id, min(r) AS cluster_id, count(DISTINCT r) AS cluster_size FROM reach GROUP BY id
+"""
+
 # -- purchases ---------------------------------------------------------------------
 
 _T1 = "SELECT * FROM purchases WHERE TransTotal > CAST(600 AS FLOAT)"
