@@ -88,7 +88,7 @@ def _point_values(f: Column) -> list[Column]:
     ]
 
 
-def read_point_lines(lines: DataFrame) -> DataFrame:
+def read_point_lines(lines: DataFrame, *, once: bool = True) -> DataFrame:
     """Well-formed point lines as ``(kind, id, x, y, status)``.
 
     ``people`` and ``infected`` files hold ``id,x,y``; ``people-some-infected``
@@ -96,18 +96,18 @@ def read_point_lines(lines: DataFrame) -> DataFrame:
     kind's number of fields, an integer id, and x and y each an integer or
     empty (NULL). Status is kept exactly as written, empty being NULL.
     """
-    checked = _point_checks(clean_lines(lines)).where(F.col("_ok"))
+    checked = _point_checks(clean_lines(lines, once=once)).where(F.col("_ok"))
     return checked.select("kind", *_point_values(F.col("fields")))
 
 
-def sorted_point_lines(lines: DataFrame) -> DataFrame:
+def sorted_point_lines(lines: DataFrame, *, once: bool = True) -> DataFrame:
     """Every non-empty point line once, either parsed or set aside.
 
     Columns ``kind, id, x, y, status`` are filled for well-formed lines and
     ``source_file, line_no, line`` for the others; ``good`` tells which. One
     pass over the text serves both the loaded rows and the quarantine.
     """
-    checked = _point_checks(clean_lines(lines))
+    checked = _point_checks(clean_lines(lines, once=once))
     good = F.col("_ok")
     return checked.select(
         F.when(good, F.col("kind")).alias("kind"),
@@ -160,14 +160,14 @@ def parse_purchases(df: DataFrame) -> DataFrame:
     )
 
 
-def read_purchase_lines(lines: DataFrame, *, header: bool = True) -> DataFrame:
+def read_purchase_lines(lines: DataFrame, *, header: bool = True, once: bool = True) -> DataFrame:
     """Purchase rows from landed purchase files.
 
     With ``header`` the first line of each file is skipped; without it, the
     header becomes a row of NULL numbers. Empty or invalid values are NULL,
     missing trailing fields are NULL and extra fields are ignored.
     """
-    return parse_purchases(_data_lines(lines, header))
+    return parse_purchases(_data_lines(lines, header, once))
 
 
 def _purchase_reject(fields: Column) -> Column:
@@ -211,9 +211,9 @@ def parse_customers(df: DataFrame) -> DataFrame:
     )
 
 
-def read_customer_lines(lines: DataFrame, *, header: bool = True) -> DataFrame:
+def read_customer_lines(lines: DataFrame, *, header: bool = True, once: bool = True) -> DataFrame:
     """Customer rows from landed customer files (same rules as purchases)."""
-    return parse_customers(_data_lines(lines, header))
+    return parse_customers(_data_lines(lines, header, once))
 
 
 def customer_line_rejects(lines: DataFrame) -> DataFrame:
