@@ -13,10 +13,10 @@ contact_counts_nonzero        position    no           no row
 ============================  ==========  ===========  ==================
 
 Distances are inclusive (``d^2 <= r^2`` on integers) and a NULL coordinate is
-near nobody. Queries that list pairs use :func:`distance_join` on rows whose
-identical copies were collapsed first (the copies come back at the end as
-repeated output rows). Queries that only count use :func:`count_near`, which
-joins distinct positions, so their cost does not depend on how crowded a spot is.
+near nobody. Queries that list pairs use :func:`distance_join` on the rows
+themselves, since their answer has a row per pair. Queries that only count
+use :func:`count_near`, which joins distinct positions with weights, so their
+cost does not depend on how crowded a spot is or how often a row is copied.
 """
 
 from __future__ import annotations
@@ -45,31 +45,19 @@ def infected_people(people_status: DataFrame, flag: str = INFECTED_FLAG) -> Data
     return people_status.where(F.col("infected") == F.lit(flag)).select("id", "x", "y")
 
 
-def _pairs(people: DataFrame, infected: DataFrame, radius: float, *, people_have_copies: bool) -> DataFrame:
+def _pairs(people: DataFrame, infected: DataFrame, radius: float) -> DataFrame:
     """(person row, infected row) pairs within radius with different ids.
 
-    The infected side, and the people side when it may hold copies, are
-    collapsed to distinct rows with copy counts before the join; the output
-    carries ``mult`` = product of the copy counts and ``dist2``. A people table
-    with unique ids has no copies, and collapsing it would only add a shuffle.
+    Rows are joined as they are: the answer lists every pair, so collapsing
+    copies first would not shrink it. A crowded cell or a block of copies
+    becomes a skewed join partition, which adaptive execution splits (on both
+    sides of this inner join).
     """
-    if people_have_copies:
-        ppl = collapse_copies(people.select("id", "x", "y"), ["id", "x", "y"], "pw")
-    else:
-        ppl = people.select("id", "x", "y", F.lit(1).cast("bigint").alias("pw"))
-    inf = collapse_copies(infected.select("id", "x", "y"), ["id", "x", "y"], "iw").select(
-        F.col("id").alias("iid"), F.col("x").alias("rx"), F.col("y").alias("ry"), "iw"
-    )
+    ppl = people.select("id", "x", "y")
+    inf = infected.select(F.col("id").alias("iid"), F.col("x").alias("rx"), F.col("y").alias("ry"))
     pairs = distance_join(ppl, inf, radius, condition=F.col("id") != F.col("iid"))
     return pairs.select(
-        F.col("id").alias("person_id"),
-        F.col("iid").alias("infected_id"),
-        "x",
-        "y",
-        "rx",
-        "ry",
-        DIST2,
-        (F.col("pw") * F.col("iw")).alias("mult"),
+        F.col("id").alias("person_id"), F.col("iid").alias("infected_id"), "x", "y", "rx", "ry", DIST2
     )
 
 
@@ -79,14 +67,12 @@ def contact_pairs(people: DataFrame, infected: DataFrame, radius: float = RADIUS
     People on the same spot as an infected person are contacts; repeated
     input rows repeat their pairs.
     """
-    pairs = _pairs(people, infected, radius, people_have_copies=False)
-    return repeat_rows(pairs, F.col("mult")).select("person_id", "infected_id")
+    return _pairs(people, infected, radius).select("person_id", "infected_id")
 
 
 def contact_pairs_with_distance(people: DataFrame, infected: DataFrame, radius: float = RADIUS) -> DataFrame:
     """:func:`contact_pairs` with the Euclidean distance of each pair."""
-    pairs = _pairs(people, infected, radius, people_have_copies=False)
-    return repeat_rows(pairs, F.col("mult")).select(
+    return _pairs(people, infected, radius).select(
         "person_id", "infected_id", F.sqrt(F.col(DIST2).cast("double")).alias("distance")
     )
 
@@ -138,11 +124,11 @@ def infected_contact_matches(people_status: DataFrame, radius: float = RADIUS) -
     """Each infected row with each row near it that has another id; an infected
     row without any gets one row with a NULL ``person_id``."""
     infected = infected_people(people_status)
-    pairs = _pairs(people_status, infected, radius, people_have_copies=True)
-    matched = repeat_rows(pairs, F.col("mult")).select("infected_id", "person_id")
+    pairs = _pairs(people_status, infected, radius)
+    matched = pairs.select("infected_id", "person_id")
     keys = collapse_copies(infected, ["id", "x", "y"], "m")
     matched_keys = pairs.select(F.col("infected_id").alias("id"), F.col("rx").alias("x"), F.col("ry").alias("y"))
-    lonely = keys.join(matched_keys, ["id", "x", "y"], "left_anti")
+    lonely = keys.join(matched_keys.distinct(), ["id", "x", "y"], "left_anti")
     unmatched = repeat_rows(lonely, F.col("m")).select(
         F.col("id").alias("infected_id"), F.lit(None).cast("bigint").alias("person_id")
     )
@@ -151,13 +137,13 @@ def infected_contact_matches(people_status: DataFrame, radius: float = RADIUS) -
 
 def contacts_per_person(people: DataFrame, infected: DataFrame, radius: float = RADIUS) -> DataFrame:
     """Per exposed people id: number of distinct infected ids near it (ids differ)."""
-    pairs = _pairs(people, infected, radius, people_have_copies=False).select("person_id", "infected_id").distinct()
+    pairs = _pairs(people, infected, radius).select("person_id", "infected_id").distinct()
     return pairs.groupBy("person_id").agg(F.count(F.lit(1)).alias("num_infected"))
 
 
 def contact_edges(people: DataFrame, infected: DataFrame, radius: float = RADIUS) -> DataFrame:
     """Distinct (person id, infected id) contact pairs as graph edges ``(a, b)``."""
-    pairs = _pairs(people, infected, radius, people_have_copies=False)
+    pairs = _pairs(people, infected, radius)
     return pairs.select(F.col("person_id").alias("a"), F.col("infected_id").alias("b")).distinct()
 
 

@@ -31,35 +31,31 @@ def exposure_hops(people: DataFrame, infected: DataFrame, radius: float = 6, max
     infected rows are at hop 0 and are not returned. Returns ``(person_id, hop)``.
 
     Working on positions is exact: a people row near a frontier row with the
-    same id has that frontier id, which is already reached.
+    same id has that frontier id, which is already reached. People ids are
+    unique, so the rows found at a hop are all the rows of their ids and serve
+    directly as the next frontier. Each hop looks people up by position with a
+    shuffled semi join, which adaptive execution can split when one position
+    holds a large share of all people.
     """
-    people_rows = people.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select("id", "x", "y")
-    people_pos = checkpointed(people_rows.select(F.col("x").alias("px"), F.col("y").alias("py")).distinct())
+    located = people.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select("id", "x", "y")
+    people_pos = checkpointed(located.select(F.col("x").alias("px"), F.col("y").alias("py")).distinct())
     reached = checkpointed(infected.select("id").distinct())
     frontier = infected.select(F.col("x").alias("rx"), F.col("y").alias("ry")).distinct()
     found = []
     for hop in range(1, max_hops + 1):
         near_pos = (
             distance_join(people_pos, frontier, radius, left_xy=("px", "py"), right_xy=("rx", "ry"))
-            .select("px", "py")
+            .select(F.col("px").alias("x"), F.col("py").alias("y"))
             .distinct()
         )
-        new_ids = (
-            people_rows.join(near_pos, (F.col("x") == F.col("px")) & (F.col("y") == F.col("py")), "left_semi")
-            .select("id")
-            .distinct()
-            .join(reached, "id", "left_anti")
+        new_rows = checkpointed(
+            located.join(near_pos, ["x", "y"], "left_semi").join(reached, "id", "left_anti")
         )
-        new_ids = checkpointed(new_ids)
-        found.append(new_ids.select(F.col("id").alias("person_id"), F.lit(hop).alias("hop")))
+        found.append(new_rows.select(F.col("id").alias("person_id"), F.lit(hop).alias("hop")))
         if hop == max_hops:
             break
-        reached = checkpointed(reached.unionByName(new_ids))
-        frontier = (
-            people_rows.join(new_ids, "id", "left_semi")
-            .select(F.col("x").alias("rx"), F.col("y").alias("ry"))
-            .distinct()
-        )
+        reached = checkpointed(reached.unionByName(new_rows.select("id")))
+        frontier = new_rows.select(F.col("x").alias("rx"), F.col("y").alias("ry")).distinct()
     result = found[0]
     for part in found[1:]:
         result = result.unionByName(part)

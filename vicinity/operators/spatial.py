@@ -101,9 +101,27 @@ def collapse_copies(df: DataFrame, keys: list[str], weight: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(weight))
 
 
-def repeat_rows(df: DataFrame, times: Column) -> DataFrame:
-    """Emit each row ``times`` times (a positive integer column)."""
-    return df.withColumn("_rep", F.explode(F.sequence(F.lit(1), times.cast("int")))).drop("_rep")
+REPEAT_CHUNK = 4096
+
+
+def repeat_rows(df: DataFrame, times: Column, chunk: int = REPEAT_CHUNK) -> DataFrame:
+    """Emit each row ``times`` times (a positive integer column).
+
+    Each row is first cut into chunks of at most ``chunk`` copies; the chunk
+    descriptors (about one per row) are shuffled so that the chunks of one
+    heavily repeated row spread over many tasks, and each task expands its
+    own. Meant for per-key results, not for large tables.
+    """
+    columns = df.columns
+    t = times.cast("bigint")
+    return (
+        df.withColumn("_t", t)
+        .withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_t") - 1) / chunk))))
+        .repartition(*columns, "_part")
+        .withColumn("_n", F.least(F.lit(chunk).cast("bigint"), F.col("_t") - F.col("_part") * chunk))
+        .withColumn("_rep", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
+        .select(*columns)
+    )
 
 
 def position_weights(df: DataFrame, x: str = "x", y: str = "y", weight: str = "w") -> DataFrame:
