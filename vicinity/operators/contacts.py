@@ -32,7 +32,6 @@ from vicinity.operators.spatial import (
     distance_join,
     near_weight,
     position_weights,
-    repeat_rows,
     same_id_near,
 )
 
@@ -96,15 +95,33 @@ def contact_ids(people: DataFrame, infected: DataFrame, radius: float = RADIUS)
     return exposed.select(F.col("id").alias("person_id")).distinct()
 
 
+def _per_row(rows: DataFrame, per_key: DataFrame, how: str) -> DataFrame:
+    """Join per-key results back to the rows they came from, one output row per
+    input row; NULL coordinates match NULL coordinates."""
+    keyed = per_key.select(*[F.col(c).alias(f"_k_{c}") if c in ("id", "x", "y") else c for c in per_key.columns])
+    cond = (
+        (F.col("id") == F.col("_k_id"))
+        & F.col("x").eqNullSafe(F.col("_k_x"))
+        & F.col("y").eqNullSafe(F.col("_k_y"))
+    )
+    return rows.join(keyed, cond, how)
+
+
 def contact_counts(people_status: DataFrame, radius: float = RADIUS) -> DataFrame:
     """Per infected row (repeats included): rows within ``radius`` with another id.
 
     Every row of the table counts as a potential contact, infected or not;
-    infected rows without contacts, or without a position, get 0.
+    infected rows without contacts, or without a position, get 0. Counts are
+    computed once per distinct infected row and joined back to the rows.
+    Rows of the table with equal ids are copies, so an infected row's own
+    record is removed by subtracting its copy count.
     """
-    counts = count_near(infected_people(people_status), people_status, radius, exclude="id")
-    return repeat_rows(counts, F.col("m")).select(
-        F.col("id").alias("infected_id"), F.col("n").alias("num_contacts")
+    infected = infected_people(people_status)
+    counts = count_near(
+        infected, people_status, radius, exclude="id", probe_rows_are_target_rows=True
+    ).select("id", "x", "y", "n")
+    return _per_row(infected, counts, "left").select(
+        F.col("id").alias("infected_id"), F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("num_contacts")
     )
 
 
@@ -126,10 +143,8 @@ def infected_contact_matches(people_status: DataFrame, radius: float = RADIUS) -
     infected = infected_people(people_status)
     pairs = _pairs(people_status, infected, radius)
     matched = pairs.select("infected_id", "person_id")
-    keys = collapse_copies(infected, ["id", "x", "y"], "m")
     matched_keys = pairs.select(F.col("infected_id").alias("id"), F.col("rx").alias("x"), F.col("ry").alias("y"))
-    lonely = keys.join(matched_keys.distinct(), ["id", "x", "y"], "left_anti")
-    unmatched = repeat_rows(lonely, F.col("m")).select(
+    unmatched = _per_row(infected, matched_keys.distinct(), "left_anti").select(
         F.col("id").alias("infected_id"), F.lit(None).cast("bigint").alias("person_id")
     )
     return matched.unionByName(unmatched)

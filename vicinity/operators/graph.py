@@ -87,22 +87,34 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(linked.unionByName(centre))
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every edge links a leaf to its component's smallest id: no
+    vertex is both a centre and a leaf, and no leaf has two centres."""
+    roles = edges.select(F.col("a").alias("v"), F.lit(1).alias("centre"), F.lit(0).alias("leaf")).unionByName(
+        edges.select(F.col("b").alias("v"), F.lit(0).alias("centre"), F.lit(1).alias("leaf"))
+    )
+    bad = (
+        roles.groupBy("v")
+        .agg(F.max("centre").alias("centre"), F.sum("leaf").alias("leaf"))
+        .where(((F.col("centre") == 1) & (F.col("leaf") > 0)) | (F.col("leaf") > 1))
+    )
+    return bad.limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Component of every vertex of an undirected edge list ``(a, b)``.
 
     Returns ``(id, component)`` where ``component`` is the smallest id of the
-    vertex's connected component.
+    vertex's connected component. Rounds stop as soon as the edges form stars
+    around their smallest ids, which is the algorithm's fixed point.
     """
     current = checkpointed(_canonical(edges))
-    for _ in range(max_rounds):
-        nxt = checkpointed(_small_star(_large_star(current)))
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    # Converged: every edge links a vertex to the smallest id of its component.
+    rounds = 0
+    while not _is_star_forest(current):
+        rounds += 1
+        if rounds > max_rounds:
+            raise RuntimeError("connected components did not converge")
+        current = checkpointed(_small_star(_large_star(current)))
     leaves = current.select(F.col("b").alias("id"), F.col("a").alias("component"))
     centres = current.select(F.col("a").alias("id"), F.col("a").alias("component")).distinct()
     return leaves.unionByName(centres)

@@ -101,29 +101,6 @@ def collapse_copies(df: DataFrame, keys: list[str], weight: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(weight))
 
 
-REPEAT_CHUNK = 4096
-
-
-def repeat_rows(df: DataFrame, times: Column, chunk: int = REPEAT_CHUNK) -> DataFrame:
-    """Emit each row ``times`` times (a positive integer column).
-
-    Each row is first cut into chunks of at most ``chunk`` copies; the chunk
-    descriptors (about one per row) are shuffled so that the chunks of one
-    heavily repeated row spread over many tasks, and each task expands its
-    own. Meant for per-key results, not for large tables.
-    """
-    columns = df.columns
-    t = times.cast("bigint")
-    return (
-        df.withColumn("_t", t)
-        .withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_t") - 1) / chunk))))
-        .repartition(*columns, "_part")
-        .withColumn("_n", F.least(F.lit(chunk).cast("bigint"), F.col("_t") - F.col("_part") * chunk))
-        .withColumn("_rep", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
-        .select(*columns)
-    )
-
-
 def position_weights(df: DataFrame, x: str = "x", y: str = "y", weight: str = "w") -> DataFrame:
     """Rows with a position, reduced to ``(x, y, weight)`` = rows per position."""
     located = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
@@ -180,6 +157,7 @@ def count_near(
     *,
     exclude: str,
     expand: str = "probe",
+    probe_rows_are_target_rows: bool = False,
 ) -> DataFrame:
     """For each distinct probe row ``(id, x, y)``: its copy count ``m`` and the
     number ``n`` of ``target`` rows ``(id, x, y)`` within ``radius``, repeats counted.
@@ -193,6 +171,11 @@ def count_near(
     The id rule is applied as a correction (:func:`same_id_near`). ``expand``
     names the side whose positions are copied to neighbouring cells: the
     one with fewer distinct positions.
+
+    ``probe_rows_are_target_rows`` declares that the probes are rows of the
+    target table and that rows with equal ids are identical copies. Then the
+    only target rows sharing a probe's id are its own ``m`` copies, all at
+    distance 0, and the id correction is ``m`` without any join.
     """
     if exclude not in ("id", "position"):
         raise ValueError("exclude must be 'id' or 'position'")
@@ -206,7 +189,10 @@ def count_near(
         expand=expand,
     )
     counted = keys.join(near, ["x", "y"], "left")
-    if exclude == "id":
+    if exclude == "id" and probe_rows_are_target_rows:
+        located = F.col("x").isNotNull() & F.col("y").isNotNull()
+        n = F.coalesce(F.col("near"), F.lit(0)) - F.when(located, F.col("m")).otherwise(F.lit(0))
+    elif exclude == "id":
         counted = counted.join(same_id_near(keys, target, radius), ["id", "x", "y"], "left")
         n = F.coalesce(F.col("near"), F.lit(0)) - F.coalesce(F.col("same"), F.lit(0))
     else:
