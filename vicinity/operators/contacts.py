@@ -81,17 +81,13 @@ def contact_ids(people: DataFrame, infected: DataFrame, radius: float = RADIUS)
 
     Self-matches are excluded by position, not id: someone on exactly the
     infected person's spot is not a contact through that person.
+
+    People rows are joined to the distinct infected positions, so each row
+    meets at most the lattice points of one disc, however often infected
+    rows repeat; the distinct ids are then combined before the shuffle.
     """
-    people_pos = people.select(F.col("x").alias("px"), F.col("y").alias("py")).distinct()
     infected_pos = infected.select(F.col("x").alias("rx"), F.col("y").alias("ry")).distinct()
-    exposed_pos = (
-        distance_join(people_pos, infected_pos, radius, left_xy=("px", "py"), right_xy=("rx", "ry"), min_dist2=1)
-        .select("px", "py")
-        .distinct()
-    )
-    exposed = people.join(
-        exposed_pos, (F.col("x") == F.col("px")) & (F.col("y") == F.col("py")), "left_semi"
-    )
+    exposed = distance_join(people.select("id", "x", "y"), infected_pos, radius, min_dist2=1)
     return exposed.select(F.col("id").alias("person_id")).distinct()
 
 

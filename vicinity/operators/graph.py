@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vicinity.operators.joins import splittable_join
 from vicinity.operators.spatial import distance_join
 from vicinity.sources.storage import checkpointed
 
@@ -33,24 +34,18 @@ def exposure_hops(people: DataFrame, infected: DataFrame, radius: float = 6, max
     Working on positions is exact: a people row near a frontier row with the
     same id has that frontier id, which is already reached. People ids are
     unique, so the rows found at a hop are all the rows of their ids and serve
-    directly as the next frontier. Each hop looks people up by position with a
-    shuffled semi join, which adaptive execution can split when one position
-    holds a large share of all people.
+    directly as the next frontier. Each hop joins people rows to the distinct
+    frontier positions by grid cell: every row meets at most the lattice
+    points of one disc, and a crowded cell is a skewed join partition that
+    adaptive execution splits.
     """
     located = people.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select("id", "x", "y")
-    people_pos = checkpointed(located.select(F.col("x").alias("px"), F.col("y").alias("py")).distinct())
     reached = checkpointed(infected.select("id").distinct())
     frontier = infected.select(F.col("x").alias("rx"), F.col("y").alias("ry")).distinct()
     found = []
     for hop in range(1, max_hops + 1):
-        near_pos = (
-            distance_join(people_pos, frontier, radius, left_xy=("px", "py"), right_xy=("rx", "ry"))
-            .select(F.col("px").alias("x"), F.col("py").alias("y"))
-            .distinct()
-        )
-        new_rows = checkpointed(
-            located.join(near_pos, ["x", "y"], "left_semi").join(reached, "id", "left_anti")
-        )
+        near_rows = distance_join(located, frontier, radius).select("id", "x", "y").distinct()
+        new_rows = checkpointed(splittable_join(near_rows, reached, ["id"], "left_anti"))
         found.append(new_rows.select(F.col("id").alias("person_id"), F.lit(hop).alias("hop")))
         if hop == max_hops:
             break
@@ -76,14 +71,15 @@ def _large_star(edges: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return _canonical(both.join(smallest, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b")))
+    linked = splittable_join(both, smallest, ["u"]).where(F.col("v") > F.col("u"))
+    return _canonical(linked.select(F.col("v").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     # Each edge (a, b) with a < b gives b the smaller neighbour a.
-    smallest = edges.groupBy(F.col("b").alias("u")).agg(F.min("a").alias("m"))
-    linked = edges.join(smallest, edges["b"] == smallest["u"]).select(F.col("a").alias("a"), F.col("m").alias("b"))
-    centre = smallest.select(F.col("u").alias("a"), F.col("m").alias("b"))
+    smallest = edges.groupBy("b").agg(F.min("a").alias("m"))
+    linked = splittable_join(edges, smallest, ["b"]).select(F.col("a").alias("a"), F.col("m").alias("b"))
+    centre = smallest.select(F.col("b").alias("a"), F.col("m").alias("b"))
     return _canonical(linked.unionByName(centre))
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vicinity.operators.joins import splittable_join
 from vicinity.operators.quantiles import DEFAULT_ACCURACY, approx_quantile, exact_median
 
 THRESHOLD = 600
@@ -111,22 +112,33 @@ def customer_spend(
 
     Every matching pair counts, so a customer row listed twice doubles its
     matches and an id with two ages in range gives two rows.
+
+    Both sides are aggregated before the join (T1 per customer, customer rows
+    per ``(ID, Age)`` with their copy count), so neither a very active
+    customer nor a customer row copied many times makes a hot join key. Money
+    sums stay exact: totals above 512 are multiples of 2^-14 in DOUBLE.
     """
     items, money = names
     per_customer = spend_per_customer(t1)
-    young = young_customers(customers, min_age, max_age).select(F.col("ID").alias("CustID"), "Age")
+    young = (
+        young_customers(customers, min_age, max_age)
+        .groupBy(F.col("ID").alias("CustID"), "Age")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
     return (
         per_customer.join(young, "CustID", "inner")
         .groupBy("CustID", "Age")
-        .agg(F.sum("items").cast("bigint").alias(items), F.sum("money").alias(money))
+        .agg(
+            F.sum(F.col("items") * F.col("copies")).cast("bigint").alias(items),
+            F.sum(F.col("money") * F.col("copies")).alias(money),
+        )
     )
 
 
 def purchases_without_customer(t1: DataFrame, customers: DataFrame) -> DataFrame:
     """T1 rows whose ``CustID`` is NULL or matches no customer id."""
-    return t1.join(customers.select(F.col("ID").alias("CustID")).distinct(), "CustID", "left_anti").select(
-        *t1.columns
-    )
+    known = customers.select(F.col("ID").alias("CustID")).distinct()
+    return splittable_join(t1, known, ["CustID"], "left_anti").select(*t1.columns)
 
 
 def young_customers_without_purchases(
@@ -154,12 +166,13 @@ def spend_by_country(t1: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer ``CountryCode`` (NULL is one group): matched T1 purchases,
     items and money, over customers of all ages."""
     per_customer = spend_per_customer(t1)
+    countries = customers.groupBy(F.col("ID").alias("CustID"), "CountryCode").agg(F.count(F.lit(1)).alias("copies"))
     return (
-        per_customer.join(customers.select(F.col("ID").alias("CustID"), "CountryCode"), "CustID", "inner")
+        per_customer.join(countries, "CustID", "inner")
         .groupBy("CountryCode")
         .agg(
-            F.sum("purchases").cast("bigint").alias("num_purchases"),
-            F.sum("items").cast("bigint").alias("TotalNumItems"),
-            F.sum("money").alias("TotalAmountSpent"),
+            F.sum(F.col("purchases") * F.col("copies")).cast("bigint").alias("num_purchases"),
+            F.sum(F.col("items") * F.col("copies")).cast("bigint").alias("TotalNumItems"),
+            F.sum(F.col("money") * F.col("copies")).alias("TotalAmountSpent"),
         )
     )

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vicinity.functions.geometry import cell_of, cell_side, radius_squared, squared_distance
+from vicinity.operators.joins import splittable_join
 
 DIST2 = "dist2"
 
@@ -137,7 +138,7 @@ def same_id_near(probe_keys: DataFrame, target: DataFrame, radius: float) -> Dat
     probe rows with at least one such target row."""
     located = probe_keys.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select("id", "x", "y")
     candidates = target.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select("id", "x", "y")
-    candidates = candidates.join(located.select("id").distinct(), "id", "left_semi")
+    candidates = splittable_join(candidates, located.select("id").distinct(), ["id"], "left_semi")
     rows = collapse_copies(candidates, ["id", "x", "y"], "w").select(
         F.col("id").alias("sid"), F.col("x").alias("sx"), F.col("y").alias("sy"), "w"
     )
@@ -188,7 +189,7 @@ def count_near(
         min_dist2=1 if exclude == "position" else None,
         expand=expand,
     )
-    counted = keys.join(near, ["x", "y"], "left")
+    counted = splittable_join(keys, near, ["x", "y"], "left")
     if exclude == "id" and probe_rows_are_target_rows:
         located = F.col("x").isNotNull() & F.col("y").isNotNull()
         n = F.coalesce(F.col("near"), F.lit(0)) - F.when(located, F.col("m")).otherwise(F.lit(0))

@@ -4,8 +4,9 @@ The landed purchase and customer files are read as if they had no header, so
 each header line becomes a row of NULL numbers that the filters drop. T1,
 young_customers and T3 are registered as temporary views and queried by SQL,
 with the report's own column names (``MedianTransTotal``, ``total_num_items``
-and so on). The T3 text aggregates T1 per customer before the join, so one
-very active customer does not put its whole history into a single join task.
+and so on). The T3 text aggregates both sides before the join (T1 per
+customer, young customers per id and age with their copy count), so neither a
+very active customer nor a much-copied customer row makes a hot join key.
 """
 
 from __future__ import annotations
@@ -27,11 +28,11 @@ GROUP BY TransNumItems
 
 YOUNG_SPEND_SQL = """
 SELECT s.CustID, y.Age,
-       SUM(s.items) AS total_num_items,
-       SUM(s.money) AS total_amount_spent
+       SUM(s.items * y.copies) AS total_num_items,
+       SUM(s.money * y.copies) AS total_amount_spent
 FROM (SELECT CustID, SUM(TransNumItems) AS items, SUM(CAST(TransTotal AS DOUBLE)) AS money
       FROM T1 WHERE CustID IS NOT NULL GROUP BY CustID) s
-JOIN young_customers y ON s.CustID = y.ID
+JOIN (SELECT ID, Age, COUNT(*) AS copies FROM young_customers GROUP BY ID, Age) y ON s.CustID = y.ID
 GROUP BY s.CustID, y.Age
 """
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vicinity.operators.joins import splittable_join
 from vicinity.functions.parsing import (
     empty_to_null,
     field,
@@ -37,9 +38,13 @@ CUSTOMER_FIELDS = ("ID", "Name", "Age", "CountryCode", "Salary")
 
 
 def first_deliveries(lines: DataFrame) -> DataFrame:
-    """Lines of the earliest delivery of each file."""
+    """Lines of the earliest delivery of each file.
+
+    The per-file table is small and already grouped by file; the join is
+    made splittable so that one very large file does not land in one task.
+    """
     firsts = lines.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
-    return lines.join(firsts, ["source_file", "landed_at"], "left_semi")
+    return splittable_join(lines, firsts, ["source_file", "landed_at"], "left_semi")
 
 
 def clean_lines(lines: DataFrame, *, once: bool = True) -> DataFrame:

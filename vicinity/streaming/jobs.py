@@ -116,11 +116,19 @@ def customer_spend_handler(store: BatchStore):
         store.write(spend, "spend", batch_id)
         young = purchases.young_customers(landed.read_customer_lines(joined, once=False))
         store.write(young.select(F.col("ID").alias("CustID"), "Age"), "young", batch_id)
+        young_so_far = (
+            store.read("young", YOUNG_DDL, before=batch_id + 1)
+            .groupBy("CustID", "Age")
+            .agg(F.count(F.lit(1)).alias("copies"))
+        )
         t3 = (
             store.read("spend", SPEND_DDL, only=batch_id)
-            .join(store.read("young", YOUNG_DDL, before=batch_id + 1), "CustID")
+            .join(young_so_far, "CustID")
             .groupBy("CustID", "Age")
-            .agg(F.sum("items").cast("bigint").alias("TotalNumItems"), F.sum("money").alias("TotalAmountSpent"))
+            .agg(
+                F.sum(F.col("items") * F.col("copies")).cast("bigint").alias("TotalNumItems"),
+                F.sum(F.col("money") * F.col("copies")).alias("TotalAmountSpent"),
+            )
         )
         store.write(t3, "t3", batch_id)
 
