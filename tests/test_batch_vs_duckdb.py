@@ -42,6 +42,8 @@ CASES = {
     "spend_by_country": (batch.spend_by_country, sql.SPEND_BY_COUNTRY_SQL),
     "read_point_files": (batch.read_point_files, sql.READ_POINT_FILES_SQL),
     "point_file_rejects": (batch.point_file_rejects, sql.POINT_FILE_REJECTS_SQL),
+    "point_file_report": (batch.point_file_report, sql.POINT_FILE_REPORT_SQL),
+    "customer_file_report": (batch.customer_file_report, sql.CUSTOMER_FILE_REPORT_SQL),
     "read_purchase_files": (batch.read_purchase_files, sql.READ_PURCHASE_FILES_SQL),
     "purchase_file_rejects": (batch.purchase_file_rejects, sql.PURCHASE_FILE_REJECTS_SQL),
     "read_customer_files": (batch.read_customer_files, sql.READ_CUSTOMER_FILES_SQL),

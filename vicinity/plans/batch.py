@@ -134,6 +134,14 @@ def point_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.point_line_rejects(load_table(spark, data_dir, "point_lines"))
 
 
+def point_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed.point_file_report(load_table(spark, data_dir, "point_lines"))
+
+
+def customer_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed.customer_file_report(load_table(spark, data_dir, "customer_lines"))
+
+
 def read_purchase_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.read_purchase_lines(load_table(spark, data_dir, "purchase_lines"))
 

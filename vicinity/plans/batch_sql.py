@@ -223,6 +223,12 @@ READ_POINT_FILES_SQL = _POINTS_CHECKED + _POINTS
 
 POINT_FILE_REJECTS_SQL = _POINTS_CHECKED + "SELECT source_file, line_no, line FROM checked WHERE NOT ok"
 
+POINT_FILE_REPORT_SQL = _POINTS_CHECKED + """
+SELECT source_file, any_value(kind) AS kind, count(*) AS data_lines,
+       count(*) FILTER (WHERE NOT ok) AS rejected_lines, min(landed_at) AS first_landed_at
+FROM checked GROUP BY source_file
+"""
+
 
 def _purchases_from_lines(header: bool) -> str:
     where = "WHERE line_no > 1" if header else ""
@@ -265,10 +271,18 @@ FROM ({_cleaned('customer_lines')}) c {where}
 
 READ_CUSTOMER_FILES_SQL = _customers_from_lines(True)
 
+_CUSTOMER_BAD = f"(len(f) <> 5 OR {_bad_int('f[1]')} OR {_bad_int('f[3]')} OR {_bad_int('f[4]')} OR {_bad_dec('f[5]')})"
+
 CUSTOMER_FILE_REJECTS_SQL = f"""
 SELECT source_file, line_no, line FROM ({_cleaned('customer_lines')}) c
-WHERE line_no > 1
-  AND (len(f) <> 5 OR {_bad_int('f[1]')} OR {_bad_int('f[3]')} OR {_bad_int('f[4]')} OR {_bad_dec('f[5]')})
+WHERE line_no > 1 AND {_CUSTOMER_BAD}
+"""
+
+CUSTOMER_FILE_REPORT_SQL = f"""
+SELECT source_file, count(*) FILTER (WHERE line_no > 1) AS data_lines,
+       count(*) FILTER (WHERE line_no > 1 AND {_CUSTOMER_BAD}) AS rejected_lines,
+       min(landed_at) AS first_landed_at
+FROM ({_cleaned('customer_lines')}) c GROUP BY source_file
 """
 
 REDELIVERED_FILES_SQL = """

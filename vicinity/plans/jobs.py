@@ -176,3 +176,32 @@ def flag_infected_job(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = sampling.flag_members(load_table(spark, data_dir, "people"), load_table(spark, data_dir, "infected"))
     write_csv(flagged, out, header=False, mode="overwrite")
     return read_csv(spark, out, "id BIGINT, x INT, y INT, infected STRING", header=False)
+
+
+def purchase_pipeline(
+    purchases_df: DataFrame, customers_df: DataFrame, out_dir: str | None = None, *, exact: bool = False
+) -> dict[str, DataFrame]:
+    """T1, T2 and T3 from typed purchase and customer tables.
+
+    Without ``out_dir`` the three are lazy plans over the inputs. With it, each
+    is stored as CSV with a header under ``out_dir/T1``, ``T2`` and ``T3``; T2
+    and T3 are computed from the stored T1 read back, and the stored tables are
+    returned.
+    """
+    t1 = purchases.high_value_purchases(purchases_df)
+    if out_dir is None:
+        return {
+            "T1": t1,
+            "T2": purchases.purchase_stats(t1, exact=exact),
+            "T3": purchases.customer_spend(t1, customers_df),
+        }
+    spark = purchases_df.sparkSession
+    t1_dir, t2_dir, t3_dir = (posixpath.join(out_dir, name) for name in ("T1", "T2", "T3"))
+    write_csv(t1, t1_dir, header=True)
+    store_purchase_stats(spark, t1_dir, t2_dir, exact=exact)
+    store_customer_spend(spark, t1_dir, customers_df, t3_dir)
+    return {
+        "T1": read_t1(spark, t1_dir),
+        "T2": read_csv(spark, t2_dir, T2_EXACT_DDL if exact else T2_APPROX_DDL),
+        "T3": read_csv(spark, t3_dir, T3_DDL),
+    }

@@ -124,6 +124,18 @@ def sorted_point_lines(lines: DataFrame, *, once: bool = True) -> DataFrame:
     )
 
 
+def point_file_report(lines: DataFrame) -> DataFrame:
+    """Per distinct point file: its kind, non-empty lines, quarantined lines
+    and first landing."""
+    checked = _point_checks(clean_lines(lines))
+    return checked.groupBy("source_file").agg(
+        F.first("kind").alias("kind"),
+        F.count(F.lit(1)).alias("data_lines"),
+        F.count(F.when(~F.col("_ok"), F.lit(1))).alias("rejected_lines"),
+        F.min("landed_at").alias("first_landed_at"),
+    )
+
+
 def point_line_rejects(lines: DataFrame) -> DataFrame:
     """Non-empty point lines that do not fit their file's schema."""
     return _point_checks(clean_lines(lines)).where(~F.col("_ok")).select("source_file", "line_no", "line")
@@ -221,17 +233,34 @@ def read_customer_lines(lines: DataFrame, *, header: bool = True, once: bool = T
     return parse_customers(_data_lines(lines, header, once))
 
 
-def customer_line_rejects(lines: DataFrame) -> DataFrame:
-    """Customer data lines that break the five-field schema."""
-    f = F.col("fields")
-    bad = (
+def _customer_reject(f: Column) -> Column:
+    return (
         (F.size(f) != 5)
         | invalid_integer(field(f, 0))
         | invalid_integer(field(f, 2))
         | invalid_integer(field(f, 3))
         | invalid_decimal(field(f, 4))
     )
-    return _data_lines(lines, header=True).where(bad).select("source_file", "line_no", "line")
+
+
+def customer_line_rejects(lines: DataFrame) -> DataFrame:
+    """Customer data lines that break the five-field schema."""
+    return (
+        _data_lines(lines, header=True)
+        .where(_customer_reject(F.col("fields")))
+        .select("source_file", "line_no", "line")
+    )
+
+
+def customer_file_report(lines: DataFrame) -> DataFrame:
+    """Per distinct customer file: data lines, rejected lines, first landing."""
+    df = clean_lines(lines)
+    data = F.col("line_no") > 1
+    return df.groupBy("source_file").agg(
+        F.count(F.when(data, F.lit(1))).alias("data_lines"),
+        F.count(F.when(data & _customer_reject(F.col("fields")), F.lit(1))).alias("rejected_lines"),
+        F.min("landed_at").alias("first_landed_at"),
+    )
 
 
 # -- deliveries ------------------------------------------------------------------
