@@ -1,4 +1,4 @@
-"""Every batch query with reference SQL returns the same rows as DuckDB.
+"""Every batch query with expected-result SQL returns the same rows as DuckDB.
 
 The Spark plans use a grid join, position-level counting and a two-pass
 median; the SQL uses bare predicates and DuckDB's exact median, so the two
@@ -61,7 +61,7 @@ SCALES = [s for s in os.environ.get("TEST_SCALES", "sf0.01,odd").split(",") if s
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_duckdb(spark, data_root, scale, name):
     data_dir = os.path.join(data_root, scale)
-    query, reference = CASES[name]
+    query, statement = CASES[name]
     df = query(spark, data_dir)
-    expected = duckdb_over(data_dir).execute(reference)
+    expected = duckdb_over(data_dir).execute(statement)
     assert_same_rows(df, expected.fetchall(), [d[0] for d in expected.description])

@@ -1,10 +1,10 @@
-"""Reference SQL for the batch queries, in DuckDB's dialect.
+"""Expected-result SQL for the batch queries, in DuckDB's dialect.
 
 Each constant states what one query of :mod:`vicinity.plans.batch` returns,
 written the plain way (a bare distance predicate, correlated conditions,
 exact median), over views named after the tables. The tests run them in
 DuckDB and compare results with the Spark plans, which share no code with
-them. Queries whose answer is approximate have no reference SQL here.
+them. Queries whose answer is approximate have no SQL here.
 """
 
 from __future__ import annotations

@@ -162,19 +162,22 @@ def contact_counts_nonzero_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_infected_job(spark: SparkSession, data_dir: str, k: int = 100, seed: int = 4433) -> DataFrame:
-    """Draw ``k`` people with replacement, store them as headerless CSV and return them."""
+    """Draw ``k`` people with replacement, store them as headerless CSV and return them.
+
+    Every run stores a new version in its own folder; nothing earlier is deleted.
+    """
     out = new_dir(spark, "infected-sample")
     drawn = sampling.draw_with_replacement(load_table(spark, data_dir, "people"), k, seed)
-    write_csv(drawn, out, header=False, mode="overwrite")
+    write_csv(drawn, out, header=False)
     return read_csv(spark, out, "id BIGINT, x INT, y INT", header=False)
 
 
 def flag_infected_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every person by membership in the infected ids, store the labelled
-    table as headerless CSV and return it."""
+    table as headerless CSV and return it (a new version per run)."""
     out = new_dir(spark, "people-status")
     flagged = sampling.flag_members(load_table(spark, data_dir, "people"), load_table(spark, data_dir, "infected"))
-    write_csv(flagged, out, header=False, mode="overwrite")
+    write_csv(flagged, out, header=False)
     return read_csv(spark, out, "id BIGINT, x INT, y INT, infected STRING", header=False)
 
 

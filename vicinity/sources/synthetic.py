@@ -101,14 +101,14 @@ def write_tables(
     seed: int = 1,
 ) -> None:
     """Write the five input tables as CSV under ``out_dir``: point tables
-    without a header, customers and purchases with one. Existing tables are
-    replaced."""
+    without a header, customers and purchases with one. Fails if a table
+    already exists there."""
     ppl = generate_people(spark, people, seed=seed)
     inf = sample_infected(ppl, people, infected, seed=seed)
-    write_csv(ppl, f"{out_dir}/people", header=False, mode="overwrite")
-    write_csv(inf, f"{out_dir}/infected", header=False, mode="overwrite")
-    write_csv(flag_infected(ppl, inf), f"{out_dir}/people_status", header=False, mode="overwrite")
-    write_csv(generate_customers(spark, customers, seed), f"{out_dir}/customers", header=True, mode="overwrite")
+    write_csv(ppl, f"{out_dir}/people", header=False)
+    write_csv(inf, f"{out_dir}/infected", header=False)
+    write_csv(flag_infected(ppl, inf), f"{out_dir}/people_status", header=False)
+    write_csv(generate_customers(spark, customers, seed), f"{out_dir}/customers", header=True)
     write_csv(
-        generate_purchases(spark, purchases, customers, seed), f"{out_dir}/purchases", header=True, mode="overwrite"
+        generate_purchases(spark, purchases, customers, seed), f"{out_dir}/purchases", header=True
     )
