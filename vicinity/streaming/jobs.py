@@ -143,7 +143,8 @@ def customer_spend_result(store: BatchStore) -> DataFrame:
 
 
 def _land_points(store: BatchStore, lines: DataFrame, batch_id: int) -> None:
-    store.write(landed.sorted_point_lines(lines, once=False), "points", batch_id)
+    # Laid out by kind, so later batches read only the kind they join against.
+    store.write(landed.sorted_point_lines(lines, once=False), "points", batch_id, partition_by=["kind"])
 
 
 def _points(store: BatchStore, **which) -> DataFrame:

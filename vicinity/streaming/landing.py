@@ -56,12 +56,16 @@ class BatchStore:
                 found[batch] = folder
         return found
 
-    def write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        """Store ``df`` as batch ``batch_id`` of ``name`` unless that batch is already committed."""
+    def write(self, df: DataFrame, name: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+        """Store ``df`` as batch ``batch_id`` of ``name`` unless that batch is
+        already committed; ``partition_by`` lays it out in folders by value."""
         if batch_id in self.committed(name):
             return
         path = f"{self.root}/{name}/batch={batch_id}/attempt={uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
 
     def read(
         self,
@@ -84,7 +88,10 @@ class BatchStore:
             chosen = chosen[-1:]
         if not chosen:
             return self.spark.createDataFrame([], ddl)
-        return self.spark.read.schema(ddl).parquet(*[batches[b] for b in chosen])
+        columns = [part.strip().split(" ")[0] for part in ddl.split(",")]
+        # One base path for all batches, so partition folders (if any) are read consistently.
+        reader = self.spark.read.schema(ddl).option("basePath", f"{self.root}/{name}")
+        return reader.parquet(*[batches[b] for b in chosen]).select(*columns)
 
 
 def landed_line_stream(spark: SparkSession, feeds: dict[str, str], files_per_trigger: int = 1) -> DataFrame:
