@@ -358,6 +358,16 @@ WHERE c.Age BETWEEN 18 AND 25
 GROUP BY t.CustID, c.Age
 """
 
+EXPORT_PEOPLE_CSV_SQL = "SELECT id, x, y FROM people"
+
+EXPORT_PURCHASES_CSV_SQL = "SELECT TransID, CustID, TransTotal, TransNumItems, TransDesc FROM purchases"
+
+PURCHASES_CSV_HEADER_AS_DATA_SQL = """
+SELECT TransID, CustID, TransTotal, TransNumItems, TransDesc FROM purchases
+UNION ALL
+SELECT NULL, NULL, NULL, NULL, 'TransDesc'
+"""
+
 FLAG_INFECTED_SQL = """
 SELECT p.id, p.x, p.y,
        CASE WHEN EXISTS (SELECT 1 FROM infected i WHERE i.id = p.id) THEN 'yes' ELSE 'no' END AS infected

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from vicinity.operators import contacts, purchases, sampling
 from vicinity.sources import landed
+from vicinity.sources import csv_io
 from vicinity.sources.csv_io import read_csv, write_csv
 from vicinity.sources.storage import is_complete, new_dir, path_exists, stable_dir
 from vicinity.sources.tables import PURCHASES_DDL, load_table
@@ -208,3 +209,26 @@ def purchase_pipeline(
         "T2": read_csv(spark, t2_dir, T2_EXACT_DDL if exact else T2_APPROX_DDL),
         "T3": read_csv(spark, t3_dir, T3_DDL),
     }
+
+
+def export_people_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the people table as headerless ``id,x,y`` CSV and read it back
+    with the strict point reader, which fails on any malformed line."""
+    out = new_dir(spark, "people-csv")
+    write_csv(load_table(spark, data_dir, "people"), out, header=False)
+    return csv_io.read_points_csv(spark, out)
+
+
+def export_purchases_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the purchases table as CSV with a header and read it back typed."""
+    out = new_dir(spark, "purchases-csv")
+    write_csv(load_table(spark, data_dir, "purchases"), out, header=True)
+    return csv_io.read_purchases_csv(spark, out)
+
+
+def purchases_csv_header_as_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store purchases as one CSV file with a header, then read it as if it had
+    none: the header line comes back as a row of NULL numbers."""
+    out = new_dir(spark, "purchases-csv-one-file")
+    write_csv(load_table(spark, data_dir, "purchases"), out, header=True, single_file=True)
+    return csv_io.read_purchases_csv(spark, out, header=False)
