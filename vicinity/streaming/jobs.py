@@ -156,17 +156,26 @@ def point_rejects_result(store: BatchStore) -> DataFrame:
     return store.read("points", POINTS_DDL).where(~F.col("good")).select("source_file", "line_no", "line")
 
 
+def _has_rows(df: DataFrame) -> bool:
+    return df.limit(1).count() > 0
+
+
 def contact_pairs_handler(store: BatchStore):
     def handle(lines: DataFrame, batch_id: int) -> None:
         _land_points(store, lines, batch_id)
         new = _points(store, only=batch_id)
-        upto = _points(store, before=batch_id + 1)
-        earlier = _points(store, before=batch_id)
-        pairs = contacts.contact_pairs(
-            landed.points_of_kind(new, "people"), landed.points_of_kind(upto, "infected")
-        ).unionByName(
-            contacts.contact_pairs(landed.points_of_kind(earlier, "people"), landed.points_of_kind(new, "infected"))
-        )
+        new_people = landed.points_of_kind(new, "people")
+        new_infected = landed.points_of_kind(new, "infected")
+        parts = []
+        # Each term is skipped when its new side is empty, so a batch of people
+        # files never rescans earlier people, and vice versa.
+        if _has_rows(new_people):
+            parts.append(contacts.contact_pairs(new_people, landed.points_of_kind(_points(store, before=batch_id + 1), "infected")))
+        if _has_rows(new_infected):
+            parts.append(contacts.contact_pairs(landed.points_of_kind(_points(store, before=batch_id), "people"), new_infected))
+        pairs = store.spark.createDataFrame([], PAIRS_DDL)
+        for part in parts:
+            pairs = pairs.unionByName(part)
         store.write(pairs, "pairs", batch_id)
 
     return handle
@@ -185,11 +194,15 @@ def contact_counts_handler(store: BatchStore):
     def handle(lines: DataFrame, batch_id: int) -> None:
         _land_points(store, lines, batch_id)
         new = landed.status_points(_points(store, only=batch_id))
-        upto = landed.status_points(_points(store, before=batch_id + 1))
-        earlier = landed.status_points(_points(store, before=batch_id))
-        delta = _increments(contacts.infected_people(new), upto).unionByName(
-            _increments(contacts.infected_people(earlier), new)
-        )
+        new_infected = contacts.infected_people(new)
+        delta = store.spark.createDataFrame([], DELTA_DDL)
+        # New infected rows meet every row so far (skipped when there are none);
+        # earlier infected rows meet only the new rows.
+        if _has_rows(new_infected):
+            delta = delta.unionByName(_increments(new_infected, landed.status_points(_points(store, before=batch_id + 1))))
+        if _has_rows(new):
+            earlier = landed.status_points(_points(store, before=batch_id))
+            delta = delta.unionByName(_increments(contacts.infected_people(earlier), new))
         store.write(delta.groupBy("infected_id").agg(F.sum("n").alias("n")), "deltas", batch_id)
 
     return handle
