@@ -1,5 +1,8 @@
 """Expected-result SQL for the batch queries, in DuckDB's dialect.
 
+Landing times are returned as plain TIMESTAMP values in UTC, as Spark
+returns them with a UTC session time zone.
+
 Each constant states what one query of :mod:`vicinity.plans.batch` returns,
 written the plain way (a bare distance predicate, correlated conditions,
 exact median), over views named after the tables. The tests run them in
@@ -225,7 +228,7 @@ POINT_FILE_REJECTS_SQL = _POINTS_CHECKED + "SELECT source_file, line_no, line FR
 
 POINT_FILE_REPORT_SQL = _POINTS_CHECKED + """
 SELECT source_file, any_value(kind) AS kind, count(*) AS data_lines,
-       count(*) FILTER (WHERE NOT ok) AS rejected_lines, min(landed_at) AS first_landed_at
+       count(*) FILTER (WHERE NOT ok) AS rejected_lines, CAST(min(landed_at) AS TIMESTAMP) AS first_landed_at
 FROM checked GROUP BY source_file
 """
 
@@ -255,7 +258,7 @@ WHERE line_no > 1 AND {_PURCHASE_BAD}
 PURCHASE_FILE_REPORT_SQL = f"""
 SELECT source_file, count(*) FILTER (WHERE line_no > 1) AS data_lines,
        count(*) FILTER (WHERE line_no > 1 AND {_PURCHASE_BAD}) AS rejected_lines,
-       min(landed_at) AS first_landed_at
+       CAST(min(landed_at) AS TIMESTAMP) AS first_landed_at
 FROM ({_cleaned('purchase_lines')}) c GROUP BY source_file
 """
 
@@ -281,7 +284,7 @@ WHERE line_no > 1 AND {_CUSTOMER_BAD}
 CUSTOMER_FILE_REPORT_SQL = f"""
 SELECT source_file, count(*) FILTER (WHERE line_no > 1) AS data_lines,
        count(*) FILTER (WHERE line_no > 1 AND {_CUSTOMER_BAD}) AS rejected_lines,
-       min(landed_at) AS first_landed_at
+       CAST(min(landed_at) AS TIMESTAMP) AS first_landed_at
 FROM ({_cleaned('customer_lines')}) c GROUP BY source_file
 """
 
@@ -290,7 +293,7 @@ WITH d AS (
   SELECT source_file, landed_at FROM point_lines
   UNION SELECT source_file, landed_at FROM customer_lines
   UNION SELECT source_file, landed_at FROM purchase_lines)
-SELECT source_file, count(*) AS n_deliveries, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+SELECT source_file, count(*) AS n_deliveries, CAST(min(landed_at) AS TIMESTAMP) AS first_landed_at, CAST(max(landed_at) AS TIMESTAMP) AS last_landed_at
 FROM d GROUP BY source_file HAVING count(*) >= 2
 """
 
@@ -299,8 +302,8 @@ WITH ids AS (
   SELECT TRY_CAST(f[1] AS BIGINT) AS TransID, source_file, landed_at
   FROM ({_cleaned('purchase_lines', once=False)}) c
   WHERE line_no > 1 AND regexp_full_match(f[1], '-?[0-9]+'))
-SELECT TransID, count(DISTINCT source_file) AS n_files, min(landed_at) AS first_landed_at,
-       max(landed_at) AS last_landed_at
+SELECT TransID, count(DISTINCT source_file) AS n_files, CAST(min(landed_at) AS TIMESTAMP) AS first_landed_at,
+       CAST(max(landed_at) AS TIMESTAMP) AS last_landed_at
 FROM ids WHERE TransID IS NOT NULL
 GROUP BY TransID HAVING count(DISTINCT source_file) >= 2
 """
