@@ -50,15 +50,10 @@ def purchase_stats(
             F.min("TransTotal").alias(low),
             F.max("TransTotal").alias(high),
         )
-    extremes = t1.groupBy("TransNumItems").agg(
-        F.min("TransTotal").alias(low), F.max("TransTotal").alias(high)
+    stats = exact_median(t1, ["TransNumItems"], "TransTotal", extremes=True)
+    return stats.select(
+        "TransNumItems", F.col("median").alias(median), F.col("min").alias(low), F.col("max").alias(high)
     )
-    medians = exact_median(t1, ["TransNumItems"], "TransTotal").withColumnRenamed("median", median)
-    return extremes.join(
-        medians.withColumnRenamed("TransNumItems", "_k"),
-        F.col("TransNumItems").eqNullSafe(F.col("_k")),
-        "left",
-    ).select("TransNumItems", median, low, high)
 
 
 def total_quartiles(t1: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:

@@ -12,9 +12,10 @@ in-memory buffer, which does not spill. :func:`exact_median` avoids that:
    guaranteed to lie in ``[lo, hi]``. Smaller groups use their exact
    minimum and maximum as the bracket.
 2. A second pass counts the rows below ``lo`` and aggregates the rows inside
-   the bracket to ``(group, value, count)`` before the shuffle. At most about
-   ``8n/A + 2`` values per group remain, and a running sum over them finds
-   the middle values exactly.
+   the bracket to ``(group, value, count)`` before the shuffle. The running
+   sum that finds the middle values exactly then sees one row per distinct
+   value between ``lo`` and ``hi``: a narrow band of values around the
+   median (about ``8n/A`` ranks wide), however many rows share them.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
-BRACKET_ACCURACY = 100000
+BRACKET_ACCURACY = 10000
 
 
 def approx_quantile(value: Column, q: float | list[float], accuracy: int = DEFAULT_ACCURACY) -> Column:
@@ -31,20 +32,28 @@ def approx_quantile(value: Column, q: float | list[float], accuracy: int = DEFAU
     return F.percentile_approx(value, q, accuracy)
 
 
-def exact_median(df: DataFrame, keys: list[str], value: str, accuracy: int = BRACKET_ACCURACY) -> DataFrame:
+def exact_median(
+    df: DataFrame, keys: list[str], value: str, accuracy: int = BRACKET_ACCURACY, *, extremes: bool = False
+) -> DataFrame:
     """Exact median of ``value`` per group of ``keys`` (NULL values ignored).
 
     The middle value for an odd count, the mean of the two middle values for
-    an even count, in DOUBLE. Returns ``keys + ['median']``; groups with no
-    non-NULL value get no row. NULL keys form their own group.
+    an even count, in DOUBLE. Returns ``keys + ['median']``, plus ``min`` and
+    ``max`` of ``value`` (in its own type) with ``extremes``, which come from
+    the first pass at no extra cost. Groups with no non-NULL value get no
+    row. NULL keys form their own group.
     """
     v = F.col(value).cast("double")
-    values = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    values = df.select(*keys, v.alias("_v"), F.col(value).alias("_raw")).where(
+        F.col("_v").isNotNull() & ~F.isnan("_v")
+    )
     delta = 3.0 / accuracy
     summary = values.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("_v").alias("_min"),
         F.max("_v").alias("_max"),
+        F.min("_raw").alias("_raw_min"),
+        F.max("_raw").alias("_raw_max"),
         F.percentile_approx("_v", [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)], accuracy).alias("_q"),
     )
     small = F.col("_n") < accuracy
@@ -74,9 +83,13 @@ def exact_median(df: DataFrame, keys: list[str], value: str, accuracy: int = BRA
     # The value _b holds ranks _upto - _c + 1 .. _upto.
     covers_lo = (F.col("_upto") - F.col("_c") < k_lo) & (k_lo <= F.col("_upto"))
     covers_hi = (F.col("_upto") - F.col("_c") < k_hi) & (k_hi <= F.col("_upto"))
-    return running.groupBy(*keys).agg(
+    medians = running.groupBy(*keys).agg(
         ((F.max(F.when(covers_lo, F.col("_b"))) + F.max(F.when(covers_hi, F.col("_b")))) / 2).alias("median")
     )
+    if not extremes:
+        return medians
+    bounds = summary.select(*keys, F.col("_raw_min").alias("min"), F.col("_raw_max").alias("max"))
+    return _join_null_safe(medians, bounds, keys)
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
