@@ -25,12 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vicinity.functions.geometry import cell_of
+from vicinity.operators.joins import splittable_join
 from vicinity.operators.spatial import (
+    BROADCAST_MAX_ROWS,
     DIST2,
     collapse_copies,
     count_near,
     distance_join,
-    near_weight,
     position_weights,
     same_id_near,
 )
@@ -54,7 +55,9 @@ def _pairs(people: DataFrame, infected: DataFrame, radius: float) -> DataFrame:
     """
     ppl = people.select("id", "x", "y")
     inf = infected.select(F.col("id").alias("iid"), F.col("x").alias("rx"), F.col("y").alias("ry"))
-    pairs = distance_join(ppl, inf, radius, condition=F.col("id") != F.col("iid"))
+    pairs = distance_join(
+        ppl, inf, radius, condition=F.col("id") != F.col("iid"), broadcast_max_rows=BROADCAST_MAX_ROWS
+    )
     return pairs.select(
         F.col("id").alias("person_id"), F.col("iid").alias("infected_id"), "x", "y", "rx", "ry", DIST2
     )
@@ -87,7 +90,9 @@ def contact_ids(people: DataFrame, infected: DataFrame, radius: float = RADIUS)
     rows repeat; the distinct ids are then combined before the shuffle.
     """
     infected_pos = infected.select(F.col("x").alias("rx"), F.col("y").alias("ry")).distinct()
-    exposed = distance_join(people.select("id", "x", "y"), infected_pos, radius, min_dist2=1)
+    exposed = distance_join(
+        people.select("id", "x", "y"), infected_pos, radius, min_dist2=1, broadcast_max_rows=BROADCAST_MAX_ROWS
+    )
     return exposed.select(F.col("id").alias("person_id")).distinct()
 
 
@@ -159,12 +164,32 @@ def contact_edges(people: DataFrame, infected: DataFrame, radius: float = RADIUS
 
 
 def infected_without_contacts(people: DataFrame, infected: DataFrame, radius: float = RADIUS) -> DataFrame:
-    """Distinct infected ids none of whose rows is near a people row with another id."""
-    counts = count_near(infected, people, radius, exclude="id")
+    """Distinct infected ids none of whose rows is near a people row with another id.
+
+    People ids are unique, so an infected row has no contact exactly when no
+    people row is near it, or when one is and it carries the infected row's
+    own id. People rows therefore join the distinct infected positions
+    carrying their id, and no join on ids is needed.
+    """
+    keys = infected.select("id", "x", "y").distinct()
+    probe = keys.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select(
+        F.col("x").alias("rx"), F.col("y").alias("ry")
+    ).distinct()
+    near = (
+        distance_join(people.select("id", "x", "y"), probe, radius, broadcast_max_rows=BROADCAST_MAX_ROWS)
+        .groupBy(F.col("rx").alias("x"), F.col("ry").alias("y"))
+        .agg(F.count(F.lit(1)).alias("near"), F.min("id").alias("near_id"))
+    )
+    located = F.col("x").isNotNull() & F.col("y").isNotNull()
+    lonely = (
+        F.coalesce(F.col("near"), F.lit(0)) == 0
+    ) | ((F.col("near") == 1) & (F.col("near_id") == F.col("id")))
     return (
-        counts.groupBy("id")
-        .agg(F.max("n").alias("n"))
-        .where(F.col("n") == 0)
+        splittable_join(keys, near, ["x", "y"], "left")
+        .withColumn("_lonely", ~located | lonely)
+        .groupBy("id")
+        .agg(F.min(F.col("_lonely").cast("int")).alias("_all"))
+        .where(F.col("_all") == 1)
         .select(F.col("id").alias("infected_id"))
     )
 
@@ -174,14 +199,17 @@ def contact_density_by_cell(
 ) -> DataFrame:
     """Number of contact pairs per ``cell`` x ``cell`` square of the contact's position.
 
-    Counted without listing pairs: people are reduced to positions with row
-    counts, each position learns how many infected rows lie near it, and the
-    pairs that share an id (a person's own infected record) are subtracted.
+    Counted without listing pairs: infected rows are reduced to positions
+    with row counts, each people row sums the counts of the infected
+    positions near it (at most the lattice points of one disc), and the pairs
+    that share an id (a person's own infected record) are subtracted.
     """
-    people_pos = position_weights(people, weight="pw")
-    infected_pos = position_weights(infected)
-    near = near_weight(people_pos.select("x", "y"), infected_pos, radius, expand="target")
-    gross = people_pos.join(near, ["x", "y"], "inner").select("x", "y", (F.col("pw") * F.col("near")).alias("k"))
+    infected_pos = position_weights(infected).select(F.col("x").alias("rx"), F.col("y").alias("ry"), "w")
+    gross = distance_join(
+        people.select("x", "y"), infected_pos, radius, broadcast_max_rows=BROADCAST_MAX_ROWS
+    ).select(
+        "x", "y", F.col("w").alias("k")
+    )
     # Pairs of a people row and an infected row with the same id: only people
     # rows whose id is infected can form one, so restrict before aggregating.
     candidates = people.select("id", "x", "y").join(infected.select("id").distinct(), "id", "left_semi")

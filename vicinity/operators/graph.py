@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vicinity.operators.joins import splittable_join
-from vicinity.operators.spatial import distance_join
+from vicinity.operators.spatial import BROADCAST_MAX_ROWS, distance_join
 from vicinity.sources.storage import checkpointed
 
 
@@ -44,7 +44,11 @@ def exposure_hops(people: DataFrame, infected: DataFrame, radius: float = 6, max
     frontier = infected.select(F.col("x").alias("rx"), F.col("y").alias("ry")).distinct()
     found = []
     for hop in range(1, max_hops + 1):
-        near_rows = distance_join(located, frontier, radius).select("id", "x", "y").distinct()
+        near_rows = (
+            distance_join(located, frontier, radius, broadcast_max_rows=BROADCAST_MAX_ROWS)
+            .select("id", "x", "y")
+            .distinct()
+        )
         new_rows = checkpointed(splittable_join(near_rows, reached, ["id"], "left_anti"))
         found.append(new_rows.select(F.col("id").alias("person_id"), F.lit(hop).alias("hop")))
         if hop == max_hops:

@@ -29,6 +29,14 @@ from vicinity.functions.geometry import cell_of, cell_side, radius_squared, squa
 from vicinity.operators.joins import splittable_join
 
 DIST2 = "dist2"
+# Largest number of right-side rows broadcast by a size-checked join: copied to
+# nine cells that is about 1.8 million small rows, tens of megabytes.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counting stops early)."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def _with_cell(df: DataFrame, x: str, y: str, side: int, cx: str, cy: str) -> DataFrame:
@@ -55,6 +63,7 @@ def distance_join(
     right_xy: tuple[str, str] = ("rx", "ry"),
     condition: Column | None = None,
     min_dist2: int | None = None,
+    broadcast_max_rows: int | None = None,
 ) -> DataFrame:
     """Inner join of ``left`` and ``right`` rows within ``radius`` (inclusive).
 
@@ -64,6 +73,11 @@ def distance_join(
     the exact squared distance. ``condition`` is an extra join condition (for
     example, different ids) and ``min_dist2`` a lower bound on ``dist2`` (1
     excludes pairs on the same spot).
+
+    With ``broadcast_max_rows`` the right side is counted first (the count
+    stops early) and broadcast when it has at most that many rows, so the
+    left side is never shuffled; above the bound both sides are shuffled by
+    cell and adaptive execution may split crowded cells.
     """
     lx, ly = left_xy
     rx, ry = right_xy
@@ -73,13 +87,10 @@ def distance_join(
     lhs = _with_cell(
         left.where(F.col(lx).isNotNull() & F.col(ly).isNotNull()), lx, ly, side, "_lcx", "_lcy"
     )
-    rhs = _expand_to_neighbour_cells(
-        _with_cell(
-            right.where(F.col(rx).isNotNull() & F.col(ry).isNotNull()), rx, ry, side, "_rcx", "_rcy"
-        ),
-        "_rcx",
-        "_rcy",
-    )
+    located_right = right.where(F.col(rx).isNotNull() & F.col(ry).isNotNull())
+    rhs = _expand_to_neighbour_cells(_with_cell(located_right, rx, ry, side, "_rcx", "_rcy"), "_rcx", "_rcy")
+    if broadcast_max_rows is not None and fits_broadcast(located_right, broadcast_max_rows):
+        rhs = F.broadcast(rhs)
     d2 = squared_distance(F.col(lx), F.col(ly), F.col(rx), F.col(ry))
     cond = (F.col("_lcx") == F.col("_rcx")) & (F.col("_lcy") == F.col("_rcy")) & (d2 <= r2)
     if min_dist2 is not None:
@@ -118,14 +129,18 @@ def near_weight(
 ) -> DataFrame:
     """Sum of target weights within ``radius`` of each distinct probe position.
 
-    ``probe_pos`` has ``(x, y)``, ``target_pos`` has ``(x, y, w)``; both must be
-    distinct positions. Returns ``(x, y, near)`` for probe positions with at
-    least one target near them.
+    ``probe_pos`` has distinct ``(x, y)``; ``target_pos`` has ``(x, y, w)``,
+    either distinct positions with weights or plain rows with weight 1.
+    Returns ``(x, y, near)`` for probe positions with at least one target
+    near them.
     """
     probe = probe_pos.select(F.col("x").alias("px"), F.col("y").alias("py"))
     target = target_pos.select(F.col("x").alias("tx"), F.col("y").alias("ty"), "w")
     if expand == "probe":
-        pairs = distance_join(target, probe, radius, left_xy=("tx", "ty"), right_xy=("px", "py"), min_dist2=min_dist2)
+        pairs = distance_join(
+            target, probe, radius, left_xy=("tx", "ty"), right_xy=("px", "py"), min_dist2=min_dist2,
+            broadcast_max_rows=BROADCAST_MAX_ROWS,
+        )
     else:
         pairs = distance_join(probe, target, radius, left_xy=("px", "py"), right_xy=("tx", "ty"), min_dist2=min_dist2)
     return pairs.groupBy(F.col("px").alias("x"), F.col("py").alias("y")).agg(F.sum("w").alias("near"))
@@ -159,6 +174,7 @@ def count_near(
     exclude: str,
     expand: str = "probe",
     probe_rows_are_target_rows: bool = False,
+    pre_aggregate_target: bool = False,
 ) -> DataFrame:
     """For each distinct probe row ``(id, x, y)``: its copy count ``m`` and the
     number ``n`` of ``target`` rows ``(id, x, y)`` within ``radius``, repeats counted.
@@ -167,11 +183,17 @@ def count_near(
     ``exclude='position'`` leaves out target rows on the probe's exact spot.
     Probe rows with a NULL coordinate get 0. Returns ``(id, x, y, m, n)``.
 
-    Both sides are reduced to distinct positions with weights before the
-    spatial join, so the join input per cell is bounded by the cell's area.
-    The id rule is applied as a correction (:func:`same_id_near`). ``expand``
-    names the side whose positions are copied to neighbouring cells: the
-    one with fewer distinct positions.
+    Probes are reduced to distinct positions, so every target row meets at
+    most the lattice points of one disc and the join output is summed per
+    probe position before its shuffle. Target rows join as they are (one
+    shuffle, or none when Spark broadcasts the probe side); a crowded cell
+    becomes a skewed join partition that adaptive execution splits. With
+    ``pre_aggregate_target`` the target is first reduced to distinct
+    positions with weights, which costs another shuffle but bounds the join
+    input per cell by its area, for data where a few spots hold both many
+    targets and many probes. The id rule is applied as a correction
+    (:func:`same_id_near`). ``expand`` names the side whose positions are
+    copied to neighbouring cells: the one with fewer distinct positions.
 
     ``probe_rows_are_target_rows`` declares that the probes are rows of the
     target table and that rows with equal ids are identical copies. Then the
@@ -182,9 +204,15 @@ def count_near(
         raise ValueError("exclude must be 'id' or 'position'")
     keys = collapse_copies(probe.select("id", "x", "y"), ["id", "x", "y"], "m")
     probe_pos = keys.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select("x", "y").distinct()
+    if pre_aggregate_target:
+        target_pos = position_weights(target)
+    else:
+        target_pos = target.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select(
+            "x", "y", F.lit(1).cast("bigint").alias("w")
+        )
     near = near_weight(
         probe_pos,
-        position_weights(target),
+        target_pos,
         radius,
         min_dist2=1 if exclude == "position" else None,
         expand=expand,
