@@ -13,11 +13,15 @@ Two shapes are offered:
 
 * :func:`distance_join` joins rows and returns pairs; its output is the pair
   list itself, so its cost follows the answer.
-* :func:`count_near` counts neighbours without listing them. It aggregates
-  both sides to distinct positions before the join, so a crowded spot or a
-  block of copied rows becomes one row with a weight. On the integer lattice a
-  cell holds at most ``side^2`` distinct positions, so no join key can grow
-  with the data, however skewed the points are.
+* :func:`count_near` counts neighbours without listing them. Probes are
+  reduced to distinct positions with weights, so each target row meets at most
+  the lattice points of one disc, and matches are summed per position before
+  the shuffle. Optionally the target is reduced to positions too; a grid cell
+  holds at most ``side^2`` distinct positions, so the join input per key is
+  then bounded however crowded the points are.
+
+A grid join can count its right side first and broadcast it below a fixed
+bound (:data:`BROADCAST_MAX_ROWS`), so that the left side is not shuffled.
 """
 
 from __future__ import annotations
