@@ -130,8 +130,13 @@ def test_distance_join_equals_brute_force(spark, radius):
     pairs = Counter(tuple(r) for r in contacts.contact_pairs(people, infected, radius).collect())
     assert pairs == _brute_pairs(left, right, r2, "id")
 
-    for exclude in ("id", "position"):
-        counted = {(r["id"], r["x"], r["y"]): (r["m"], r["n"]) for r in count_near(infected, people, radius, exclude=exclude).collect()}
+    for exclude, pre_aggregate in (("id", False), ("position", False), ("id", True), ("position", True)):
+        counted = {
+            (r["id"], r["x"], r["y"]): (r["m"], r["n"])
+            for r in count_near(
+                infected, people, radius, exclude=exclude, pre_aggregate_target=pre_aggregate
+            ).collect()
+        }
         for (rid, rx, ry), m in Counter(right).items():
             expected = 0
             if rx is not None and ry is not None:
