@@ -43,7 +43,7 @@ def test_purchase_stats_job_within_rank_tolerance(spark, data_root):
         assert any(abs(r - -(-n // 2)) <= -(-n // 10000) for r in ranks)
 
 
-def test_pipeline_stores_and_refuses_existing_folder(spark, scratch):
+def test_purchase_tables_store_and_refuse_existing_folder(spark, scratch):
     m = struct.unpack("f", struct.pack("f", 600.00006))[0]
     # Made-up purchases and customers.
     bought = spark.createDataFrame(
@@ -55,11 +55,11 @@ def test_pipeline_stores_and_refuses_existing_folder(spark, scratch):
         "ID BIGINT, Name STRING, Age INT, CountryCode INT, Salary FLOAT",
     )
     out = os.path.join(scratch, "run")
-    stored = jobs.purchase_pipeline(bought, customers, out, exact=True)
+    stored = jobs.purchase_tables(bought, customers, out, exact=True)
     assert sorted(r["TransID"] for r in stored["T1"].collect()) == [1, 2, 3]
     assert {tuple(r) for r in stored["T2"].collect()} == {(2, 750.0, 700.0, 800.0), (1, m, m, m)}
     assert [tuple(r) for r in stored["T3"].collect()] == [(1, 20, 4, 1500.0)]
-    lazy = jobs.purchase_pipeline(bought, customers)
+    lazy = jobs.purchase_tables(bought, customers)
     assert sorted(map(tuple, lazy["T3"].collect())) == [(1, 20, 4, 1500.0)]
     with pytest.raises(Exception):
-        jobs.purchase_pipeline(bought, customers, out)
+        jobs.purchase_tables(bought, customers, out)

@@ -182,7 +182,7 @@ def flag_infected_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, out, "id BIGINT, x INT, y INT, infected STRING", header=False)
 
 
-def purchase_pipeline(
+def purchase_tables(
     purchases_df: DataFrame, customers_df: DataFrame, out_dir: str | None = None, *, exact: bool = False
 ) -> dict[str, DataFrame]:
     """T1, T2 and T3 from typed purchase and customer tables.
