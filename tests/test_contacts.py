@@ -130,11 +130,18 @@ def test_distance_join_equals_brute_force(spark, radius):
     pairs = Counter(tuple(r) for r in contacts.contact_pairs(people, infected, radius).collect())
     assert pairs == _brute_pairs(left, right, r2, "id")
 
-    for exclude, pre_aggregate in (("id", False), ("position", False), ("id", True), ("position", True)):
+    variants = [
+        ("id", False, "probe"),
+        ("position", False, "probe"),
+        ("id", True, "probe"),
+        ("position", True, "probe"),
+        ("position", False, "target"),
+    ]
+    for exclude, pre_aggregate, expand in variants:
         counted = {
             (r["id"], r["x"], r["y"]): (r["m"], r["n"])
             for r in count_near(
-                infected, people, radius, exclude=exclude, pre_aggregate_target=pre_aggregate
+                infected, people, radius, exclude=exclude, pre_aggregate_target=pre_aggregate, expand=expand
             ).collect()
         }
         for (rid, rx, ry), m in Counter(right).items():

@@ -146,7 +146,10 @@ def near_weight(
             broadcast_max_rows=BROADCAST_MAX_ROWS,
         )
     else:
-        pairs = distance_join(probe, target, radius, left_xy=("px", "py"), right_xy=("tx", "ty"), min_dist2=min_dist2)
+        pairs = distance_join(
+            probe, target, radius, left_xy=("px", "py"), right_xy=("tx", "ty"), min_dist2=min_dist2,
+            broadcast_max_rows=BROADCAST_MAX_ROWS,
+        )
     return pairs.groupBy(F.col("px").alias("x"), F.col("py").alias("y")).agg(F.sum("w").alias("near"))
 
 

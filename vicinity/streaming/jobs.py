@@ -185,8 +185,8 @@ def contact_pairs_result(store: BatchStore) -> DataFrame:
     return store.read("pairs", PAIRS_DDL)
 
 
-def _increments(infected: DataFrame, rows: DataFrame) -> DataFrame:
-    counts = count_near(infected, rows, 6, exclude="position")
+def _increments(infected: DataFrame, rows: DataFrame, expand: str = "probe") -> DataFrame:
+    counts = count_near(infected, rows, 6, exclude="position", expand=expand)
     return counts.select(F.col("id").alias("infected_id"), (F.col("m") * F.col("n")).alias("n"))
 
 
@@ -202,7 +202,9 @@ def contact_counts_handler(store: BatchStore):
             delta = delta.unionByName(_increments(new_infected, landed.status_points(_points(store, before=batch_id + 1))))
         if _has_rows(new):
             earlier = landed.status_points(_points(store, before=batch_id))
-            delta = delta.unionByName(_increments(contacts.infected_people(earlier), new))
+            # The new rows are the small side here: they are spread to
+            # neighbouring cells and broadcast when they fit.
+            delta = delta.unionByName(_increments(contacts.infected_people(earlier), new, expand="target"))
         store.write(delta.groupBy("infected_id").agg(F.sum("n").alias("n")), "deltas", batch_id)
 
     return handle
