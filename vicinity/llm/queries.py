@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinity.llm import containment, ngram_join, severity
+from vicinity.llm import containment, fuzzy_lines, mtree, ngram_join, pieces, severity, warc, word_languages
+from vicinity.llm import token_counts as token_counts_
 from vicinity.sources.tables import load_table
 
 
@@ -31,3 +34,51 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return containment.contained_items(
         load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark")
     )
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and token count of every document for the lower-case word tokenizer."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_counts_.count_tokens(load_table(spark, data_dir, "documents"), tokenizer)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best inner-product partners of every fiftieth vector among all others."""
+    return mtree.top_k(load_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What reading the pages back from their WARC archives gives."""
+    return warc.archive_pages(load_table(spark, data_dir, "pages"))
+
+
+def piece_model() -> pieces.PieceModel:
+    """The SentencePiece model of the tokenizer folder."""
+    return pieces.load_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of every document, and whether they decode to exactly its text."""
+    model = piece_model()
+    documents = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    decoded = pieces.decode(pieces.encode(documents, model), model)
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return decoded.select("doc_id", "n_tokens", "token_ids", same.alias("round_trip"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them.
+
+    The third whose id's checksum leaves remainder 1 is held out of training.
+    """
+    documents = load_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = word_languages.fit(documents.where(~held_out).select("doc_id", "text", "lang"))
+    labelled = word_languages.label(documents.select("doc_id", "text"), model)
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that earlier documents or lines already have."""
+    documents = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    return fuzzy_lines.without_repeated_lines(documents)

@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 
 from vicinity.llm.batches import add_columns, keep_rows
 from vicinity.llm.words import word_and_head_hashes
+from vicinity.sources.storage import checkpointed
 
 MAX_LABELS = 4_000
 HEADS = (4, 5, 6)
 MIN_TEXTS = 5
 MIN_SHARE = 0.7
+MAX_FEATURES = 5_000
 
 
 def distinct_features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +71,7 @@ class SeverityModel:
 
 
 def training_rows(documents: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
-    """``(flag, words)`` of at most ``max_labels`` labelled documents, the
+    """``(doc_id, flag, words)`` of at most ``max_labels`` labelled documents, the
     same ones on every run. ``labels`` has ``doc_id`` and ``flag`` (0 or 1)."""
     chosen = (
         labels.select("doc_id", F.col("flag").cast("int").alias("flag"))
@@ -79,24 +81,30 @@ def training_rows(documents: DataFrame, labels: DataFrame, max_labels: int = MAX
         .limit(max_labels)
     )
     # At most max_labels rows of two numbers, so the broadcast is bounded.
-    joined = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("flag", "text")
+    joined = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "flag", "text")
 
     def to_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owner, words = distinct_features(batch.column("text").to_pylist())
             offsets = np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(words.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("flag"), lists], names=["flag", "words"])
-
-    return joined.mapInArrow(to_words, "flag int, words array<bigint>")
-
-
-def telling_features(owner: np.ndarray, words: np.ndarray, flags: np.ndarray) -> np.ndarray:
-    """Features found in at least ``MIN_TEXTS`` texts, of which at least ``MIN_SHARE`` are flagged."""
-    vocabulary, at = np.unique(words, return_inverse=True)
-    texts = np.bincount(at, minlength=len(vocabulary))
-    flagged = np.bincount(at, weights=flags[owner], minlength=len(vocabulary))
-    return vocabulary[(texts >= MIN_TEXTS) & (flagged >= MIN_SHARE * texts)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], lists], names=["doc_id", "flag", "words"])
+
+    return joined.mapInArrow(to_words, "doc_id bigint, flag int, words array<bigint>")
+
+
+def telling_features(rows: DataFrame) -> DataFrame:
+    """The ``MAX_FEATURES`` features that mark most flagged texts, among those
+    found in at least ``MIN_TEXTS`` texts of which ``MIN_SHARE`` are flagged."""
+    return (
+        rows.select("flag", F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(F.count(F.lit(1)).alias("texts"), F.sum("flag").alias("flagged"))
+        .where((F.col("texts") >= MIN_TEXTS) & (F.col("flagged") >= MIN_SHARE * F.col("texts")))
+        .orderBy(F.desc("flagged"), "word")
+        .limit(MAX_FEATURES)
+        .select("word")
+    )
 
 
 def fit_ordinal(
@@ -131,19 +139,18 @@ def fit(documents: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -
     text does not pass for evidence.
     Without toxic labels, every text gets a severity near 0.
     """
-    rows = training_rows(documents, labels, max_labels).dropDuplicates(["words"]).toPandas()
-    flags = rows["flag"].to_numpy(dtype=float)
-    if not flags.any():
-        return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([20.0, 20.0]))
-    sizes = rows["words"].map(len).to_numpy()
-    owner = np.repeat(np.arange(len(rows)), sizes)
-    words = np.concatenate([np.asarray(w, dtype=np.int64) for w in rows["words"]]).view(np.uint64)
-    vocabulary = telling_features(owner, words, flags)
-    at = np.searchsorted(vocabulary, words)
-    known = at < len(vocabulary)
-    known[known] = vocabulary[at[known]] == words[known]
-    owner, feature = owner[known], at[known]
-    found = np.bincount(owner, minlength=len(rows))
+    rows = checkpointed(training_rows(documents, labels, max_labels).dropDuplicates(["words"]))
+    chosen = telling_features(rows).toPandas()
+    vocabulary = np.sort(chosen["word"].to_numpy(dtype=np.int64).view(np.uint64))
+    if not len(vocabulary):
+        return SeverityModel(vocabulary, np.zeros(0), np.array([20.0, 20.0]))
+    known = F.array(*[F.lit(int(w)) for w in vocabulary.view(np.int64)])
+    table = rows.select("flag", F.array_intersect("words", known).alias("words")).toPandas()
+    flags = table["flag"].to_numpy(dtype=float)
+    owner = np.repeat(np.arange(len(table)), table["words"].map(len))
+    words = np.concatenate([np.asarray(w, dtype=np.int64) for w in table["words"]]).view(np.uint64)
+    feature = np.searchsorted(vocabulary, words)
+    found = np.bincount(owner, minlength=len(table))
     severe = (flags > 0) & (found > np.median(found[flags > 0]))
     weights, thresholds = fit_ordinal(owner, feature, flags.astype(int) + severe, len(vocabulary))
     return SeverityModel(vocabulary, weights, thresholds)
