@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinity.llm import containment, fuzzy_lines, mtree, ngram_join, pieces, severity, warc, word_languages
+from vicinity.llm import containment, fuzzy_lines, mtree, ngram_join, pieces, severity, suffix_index, warc, word_languages
 from vicinity.llm import token_counts as token_counts_
 from vicinity.sources.tables import load_table
 
@@ -82,3 +82,9 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """Every document without the lines that earlier documents or lines already have."""
     documents = load_table(spark, data_dir, "documents").select("doc_id", "text")
     return fuzzy_lines.without_repeated_lines(documents)
+
+
+def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and the digest of the rest."""
+    cut = suffix_index.without_repeats(load_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
