@@ -29,7 +29,7 @@ from vicinity.sources.storage import checkpointed
 
 SHINGLE_CHARS = 8
 SIGNATURE = 10
-SHARED = 3
+SHARED = 4
 WORD_CHARS = 20
 SMALL_BUCKET = 12
 HUBS = 4
@@ -74,10 +74,12 @@ def lines_of(documents: DataFrame) -> DataFrame:
 def candidate_pairs(signed: DataFrame) -> DataFrame:
     """``(a, b)`` line ids to compare, from ``(id, least)`` rows, without listing all pairs of a large bucket."""
     members = signed.select("id", F.explode(bands(F.col("least"))).alias("key"))
+    shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    dealt = splittable_join(members, shared, ["key"])
+    large = dealt.where(F.col("n") > SMALL_BUCKET)
     hubs = [F.min_by("id", F.xxhash64("id", F.lit(seed))) for seed in range(HUBS)]
-    buckets = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.array_distinct(F.array(*hubs)).alias("hubs"))
-    dealt = splittable_join(members, buckets.where("n > 1"), ["key"])
-    to_hubs = dealt.where(F.col("n") > SMALL_BUCKET).select(F.col("id").alias("a"), F.explode("hubs").alias("b"))
+    hubs = large.groupBy("key").agg(F.array_distinct(F.array(*hubs)).alias("hubs"))
+    to_hubs = splittable_join(large, hubs, ["key"]).select(F.col("id").alias("a"), F.explode("hubs").alias("b"))
     small = dealt.where(F.col("n") <= SMALL_BUCKET).groupBy("key").agg(F.collect_list("id").alias("ids"))
     within = small.select(F.explode("ids").alias("a"), "ids").select("a", F.explode("ids").alias("b"))
     pairs = to_hubs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).unionByName(within)
@@ -97,9 +99,12 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILAR) -> DataFrame:
     left = texts.select(F.col("id").alias("a"), F.col("line").alias("line_a"))
     right = texts.select(F.col("id").alias("b"), F.col("line").alias("line_b"))
     both = splittable_join(splittable_join(pairs, left, ["a"]), right, ["b"])
-    both = both.select("a", "b", shingles(F.col("line_a")).alias("x"), shingles(F.col("line_b")).alias("y"))
-    common = F.size(F.array_intersect("x", "y"))
-    return both.where(common * (1 + similarity) >= similarity * (F.size("x") + F.size("y")) - 1e-9).select("a", "b")
+    # Bound to a lambda's argument, each set is computed once.
+    sets = F.array(F.struct(shingles(F.col("line_a")).alias("x"), shingles(F.col("line_b")).alias("y")))
+    alike = F.exists(
+        sets, lambda s: F.size(F.array_intersect(s.x, s.y)) * (1 + similarity) >= similarity * (F.size(s.x) + F.size(s.y)) - 1e-9
+    )
+    return both.where(alike).select("a", "b")
 
 
 def repeated_lines(documents: DataFrame, similarity: float = SIMILAR) -> DataFrame:

@@ -42,7 +42,7 @@ CROWDED = 100_000
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 _PLACE_BITS = np.uint64(24)
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 20
 
 
 def rolling(data: np.ndarray, length: int) -> np.ndarray:
