@@ -2,15 +2,17 @@
 
 Everything here is a DataFrame expression. A line's set is its overlapping runs
 of ``SHINGLE_CHARS`` characters. The ``SIGNATURE`` smallest hashes of the set
-form its MinHash signature (see :func:`signature`), and each two neighbours in it one band: two lines
-with a Jaccard similarity of 0.8 share a band with a chance above 99 %.
+form its MinHash signature (see :func:`signature`), and each two neighbours in
+it one band: two lines with a Jaccard similarity of 0.8 share a band with a
+chance of 99 %.
 
 Lines of a small bucket are all compared with one another. In a large bucket,
 every line is compared with ``HUBS`` of its members, picked by different hashes.
 Lines that only share a common passage fill such buckets; lines that are truly
 alike also meet in their other bands. Candidates with at least ``SHARED``
-signature hashes in common are checked on their full sets, union-find joins the pairs that hold, and of each component the line
-stays that comes first by ``doc_id`` and place.
+signature hashes in common are checked on their full sets, union-find joins the
+pairs that hold, and of each component the line stays that comes first by
+``doc_id`` and place.
 
 Blank lines always stay. Null texts stay null. Rows that repeat a ``doc_id``
 are taken for copies of one document, and rows without one stay as they are.
@@ -28,11 +30,12 @@ from vicinity.operators.joins import splittable_join
 from vicinity.sources.storage import checkpointed
 
 SHINGLE_CHARS = 8
-SIGNATURE = 10
-SHARED = 4
+SIGNATURE = 8
+SHARED = 3
 WORD_CHARS = 20
 SMALL_BUCKET = 12
 HUBS = 4
+BROADCAST_IDS = 1_000_000
 
 
 def _runs(line: Column, where: str = "") -> Column:
@@ -55,7 +58,7 @@ def signature(line: Column) -> Column:
     Only runs at the start of a word count, which is a fifth of the work. A line
     with few spaces, as in scripts that write none, counts all its runs.
     """
-    at_words = F.length(F.regexp_replace(line, r"\S+", "")) * WORD_CHARS >= F.length(line)
+    at_words = F.length(F.replace(line, F.lit(" "), F.lit(""))) * WORD_CHARS <= F.length(line) * (WORD_CHARS - 1)
     runs = F.when(at_words, _runs(line, r"(?<!\S)")).otherwise(_runs(line))
     return F.slice(F.sort_array(_hashes(runs)), 1, SIGNATURE)
 
@@ -75,7 +78,7 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     """``(a, b)`` line ids to compare, from ``(id, least)`` rows, without listing all pairs of a large bucket."""
     members = signed.select("id", F.explode(bands(F.col("least"))).alias("key"))
     shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    dealt = splittable_join(members, shared, ["key"])
+    dealt = members.join(shared, "key")
     large = dealt.where(F.col("n") > SMALL_BUCKET)
     hubs = [F.min_by("id", F.xxhash64("id", F.lit(seed))) for seed in range(HUBS)]
     hubs = large.groupBy("key").agg(F.array_distinct(F.array(*hubs)).alias("hubs"))
@@ -95,7 +98,9 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILAR) -> DataFrame:
     signed = checkpointed(lines.select("id", signature(F.col("line")).alias("least")).dropDuplicates(["id"]))
     pairs = checkpointed(candidate_pairs(signed))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = splittable_join(lines.select("id", "line"), wanted, ["id"]).dropDuplicates(["id"])
+    # A short list of ids goes to every task; a longer one is joined by a shuffle of the lines.
+    short = wanted.count() <= BROADCAST_IDS
+    texts = lines.select("id", "line").join(F.broadcast(wanted) if short else wanted, "id").dropDuplicates(["id"])
     left = texts.select(F.col("id").alias("a"), F.col("line").alias("line_a"))
     right = texts.select(F.col("id").alias("b"), F.col("line").alias("line_b"))
     both = splittable_join(splittable_join(pairs, left, ["a"]), right, ["b"])
