@@ -108,18 +108,19 @@ def _per_row(rows: DataFrame, per_key: DataFrame, how: str) -> DataFrame:
     return rows.join(keyed, cond, how)
 
 
-def contact_counts(people_status: DataFrame, radius: float = RADIUS) -> DataFrame:
+def contact_counts(people_status: DataFrame, radius: float = RADIUS, *, ids_are_copies: bool = True) -> DataFrame:
     """Per infected row (repeats included): rows within ``radius`` with another id.
 
     Every row of the table counts as a potential contact, infected or not;
     infected rows without contacts, or without a position, get 0. Counts are
     computed once per distinct infected row and joined back to the rows.
-    Rows of the table with equal ids are copies, so an infected row's own
-    record is removed by subtracting its copy count.
+    With ``ids_are_copies``, rows with equal ids are copies, so an infected row's
+    own record is removed by subtracting its copy count. Without it, an id may
+    recur with another position or status, and all nearby rows of the same id are found.
     """
     infected = infected_people(people_status)
     counts = count_near(
-        infected, people_status, radius, exclude="id", probe_rows_are_target_rows=True
+        infected, people_status, radius, exclude="id", probe_rows_are_target_rows=ids_are_copies
     ).select("id", "x", "y", "n")
     return _per_row(infected, counts, "left").select(
         F.col("id").alias("infected_id"), F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("num_contacts")

@@ -23,6 +23,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vicinity.operators.spatial import fits_broadcast
+from vicinity.sources.storage import checkpointed
+
 DEFAULT_ACCURACY = 10000
 BRACKET_ACCURACY = 10000
 
@@ -56,6 +59,8 @@ def exact_median(
         F.max("_raw").alias("_raw_max"),
         F.percentile_approx("_v", [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)], accuracy).alias("_q"),
     )
+    # One small row per group, read several times below.
+    summary = checkpointed(summary)
     small = F.col("_n") < accuracy
     bracket = summary.select(
         *keys,
@@ -63,7 +68,8 @@ def exact_median(
         F.when(small, F.col("_min")).otherwise(F.col("_q")[0]).alias("_lo"),
         F.when(small, F.col("_max")).otherwise(F.col("_q")[1]).alias("_hi"),
     )
-    tagged = _join_null_safe(values, bracket, keys)
+    # With few groups the values stay where they are.
+    tagged = _join_null_safe(values, F.broadcast(bracket) if fits_broadcast(bracket) else bracket, keys)
     # Rows below the bracket collapse into one row per group with value NULL;
     # rows above it are not needed. Counting happens before the shuffle.
     hist = (

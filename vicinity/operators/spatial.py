@@ -39,8 +39,8 @@ BROADCAST_MAX_ROWS = 200_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counting stops early)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows. The count moves one number per partition."""
+    return df.count() <= max_rows
 
 
 def _with_cell(df: DataFrame, x: str, y: str, side: int, cx: str, cy: str) -> DataFrame:

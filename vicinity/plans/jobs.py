@@ -2,8 +2,8 @@
 
 The purchase chain hands tables over through storage, as separate jobs do:
 T1 is stored once as CSV with a header, and the T2 and T3 jobs read it back
-with its declared schema. A T1 that was stored completely is reused, so a
-rerun after a stop does not recompute it. Results go to new folders, and a
+with its declared schema. The newest T1 that was stored completely from the
+files landed so far is reused, so a rerun after a stop does not recompute it. Results go to new folders, and a
 write fails rather than replace a folder that exists.
 
 The contact jobs land the point files in one pass: every non-empty line of
@@ -21,6 +21,7 @@ from __future__ import annotations
 import hashlib
 import os
 import posixpath
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from vicinity.operators import contacts, purchases, sampling
 from vicinity.sources import landed
 from vicinity.sources import csv_io
 from vicinity.sources.csv_io import read_csv, write_csv
-from vicinity.sources.storage import is_complete, new_dir, path_exists, stable_dir
+from vicinity.sources.storage import child_paths, is_complete, new_dir, stable_dir
 from vicinity.sources.tables import PURCHASES_DDL, load_table
 
 T2_APPROX_DDL = "TransNumItems INT, MedianTotal FLOAT, MinTotal FLOAT, MaxTotal FLOAT"
@@ -92,25 +93,41 @@ def store_purchase_file_report(purchase_lines: DataFrame, out_dir: str) -> None:
 # -- jobs over a data folder ------------------------------------------------------------
 
 
+def _digest_text(text: str) -> str:
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
+
+
 def _digest(path: str) -> str:
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:16]
+    return _digest_text(os.path.abspath(path))
 
 
-def stored_t1(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the stored T1 for ``data_dir``; stores it first if no complete copy exists."""
-    t1_dir = stable_dir(spark, f"T1-{_digest(data_dir)}")
-    if is_complete(spark, t1_dir):
-        return t1_dir
-    if path_exists(spark, t1_dir):
-        t1_dir = new_dir(spark, "T1")
+def _t1_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where T1 of the files that have landed in ``data_dir`` so far is stored.
+
+    The name follows from the deliveries and their line counts, so T1 is built
+    anew as soon as another file has landed.
+    """
+    lines = load_table(spark, data_dir, "purchase_lines")
+    files = lines.groupBy("source_file", "landed_at").agg(F.count(F.lit(1)).alias("n"))
+    state = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("source_file", "landed_at", "n").cast("decimal(38,0)"))).first()
+    return stable_dir(spark, f"T1-{_digest(data_dir)}-{_digest_text(repr(tuple(state)))}")
+
+
+def store_t1(spark: SparkSession, data_dir: str) -> str:
+    """Store T1 in a new attempt folder and return it."""
+    t1_dir = posixpath.join(_t1_folder(spark, data_dir), f"attempt-{time.time_ns():020d}")
     store_high_value_purchases(load_table(spark, data_dir, "purchase_lines"), t1_dir)
     return t1_dir
 
 
+def stored_t1(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the newest complete T1 of the landed files; stores it first if there is none."""
+    attempts = sorted(child_paths(spark, _t1_folder(spark, data_dir)), reverse=True)
+    return next((path for path in attempts if is_complete(spark, path)), None) or store_t1(spark, data_dir)
+
+
 def high_value_purchases_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = new_dir(spark, "T1")
-    store_high_value_purchases(load_table(spark, data_dir, "purchase_lines"), out)
-    return read_t1(spark, out)
+    return read_t1(spark, store_t1(spark, data_dir))
 
 
 def purchase_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,14 +172,14 @@ def contact_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contact_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return contacts.contact_counts(landed.status_points(_points(spark, data_dir)))
+    return contacts.contact_counts(landed.status_points(_points(spark, data_dir)), ids_are_copies=False)
 
 
 def contact_counts_nonzero_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return contacts.contact_counts_nonzero(landed.status_points(_points(spark, data_dir)))
 
 
-def sample_infected_job(spark: SparkSession, data_dir: str, k: int = 100, seed: int = 4433) -> DataFrame:
+def sample_infected_job(spark: SparkSession, data_dir: str, k: int = 100, seed: int = 17) -> DataFrame:
     """Draw ``k`` people with replacement, store them as headerless CSV and return them.
 
     Every run stores a new version in its own folder; nothing earlier is deleted.

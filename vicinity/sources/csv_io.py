@@ -52,4 +52,6 @@ def write_csv(
     part file (through one task), as small hand-off tables often want.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).option("header", header).option("timestampFormat", TIMESTAMP_FORMAT).csv(path)
+    # The writer's defaults would trim text.
+    options = {"header": header, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    out.write.mode(mode).options(**options, timestampFormat=TIMESTAMP_FORMAT).csv(path)

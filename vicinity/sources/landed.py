@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vicinity.operators.joins import splittable_join
+from vicinity.operators.spatial import fits_broadcast
 from vicinity.functions.parsing import (
     empty_to_null,
     field,
@@ -40,10 +41,12 @@ CUSTOMER_FIELDS = ("ID", "Name", "Age", "CountryCode", "Salary")
 def first_deliveries(lines: DataFrame) -> DataFrame:
     """Lines of the earliest delivery of each file.
 
-    The per-file table is small and already grouped by file; the join is
-    made splittable so that one very large file does not land in one task.
+    A short list of files is sent to the scan, so that no text is shuffled. A
+    longer one is joined in a way that can split a very large file over tasks.
     """
     firsts = lines.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
+    if fits_broadcast(firsts):
+        return lines.join(F.broadcast(firsts), ["source_file", "landed_at"], "left_semi")
     return splittable_join(lines, firsts, ["source_file", "landed_at"], "left_semi")
 
 

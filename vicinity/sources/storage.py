@@ -55,6 +55,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def child_paths(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the entries of a folder; none if it does not exist."""
+    fs, jpath = _fs(spark, path)
+    entries = fs.listStatus(jpath) if fs.exists(jpath) else []
+    return [posixpath.join(path, entry.getPath().getName()) for entry in entries]
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a committed Spark write (its _SUCCESS marker)."""
     return path_exists(spark, posixpath.join(path, "_SUCCESS"))

@@ -100,7 +100,7 @@ def landed_line_stream(spark: SparkSession, feeds: dict[str, str], files_per_tri
     streams = [
         spark.readStream.schema(LINES_DDL)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", "365000d")
         .parquet(folder)
         .withColumn("feed", F.lit(name))
         for name, folder in feeds.items()
@@ -112,17 +112,18 @@ def landed_line_stream(spark: SparkSession, feeds: dict[str, str], files_per_tri
 
 
 def accept_first_deliveries(store: BatchStore, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Lines of files seen for the first time in this micro-batch.
+    """Lines of this micro-batch that belong to the accepted delivery of their file.
 
-    The accepted files (earliest delivery in the batch, never accepted in an
-    earlier batch) are recorded in the ``files`` ledger first and read back,
-    so a replayed batch makes the same decision.
+    A file's delivery is accepted when it is the first to arrive; it is named by
+    its landing time and may go on in later micro-batches. Newly accepted
+    deliveries are recorded in the ``files`` ledger first and read back, so a
+    replayed batch makes the same decision.
     """
     deliveries = batch.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
     earlier = store.read("files", FILES_DDL, before=batch_id)
     fresh = deliveries.join(earlier.select("source_file"), "source_file", "left_anti")
     store.write(fresh, "files", batch_id)
-    accepted = store.read("files", FILES_DDL, only=batch_id)
+    accepted = store.read("files", FILES_DDL, before=batch_id + 1)
     return splittable_join(batch, accepted, ["source_file", "landed_at"], "left_semi")
 
 
