@@ -62,7 +62,7 @@ def test_near_duplicates_match_all_pairs(spark):
     root = smallest_linked(len(texts), links)
     documents = spark.createDataFrame(rows_of(texts) + [(3, texts[3], "x"), (None, "no id", "x")], SCHEMA)
     found = {r.doc_id: r for r in ngram_join.near_duplicates(documents).collect()}
-    assert {i: r.class_id for i, r in found.items()} == {i: root[i] for i in range(len(texts)) if sets[i]}
+    assert {i: r.class_id for i, r in found.items()} == dict(enumerate(root))
     different = {i: {texts[a + b - i] for a, b in links if i in (a, b)} - {texts[i]} for i in found}
     assert {i: r.n_links for i, r in found.items()} == {i: len(d) for i, d in different.items()}
     kept = {r.doc_id for r in ngram_join.one_per_class(documents).collect()}

@@ -10,7 +10,7 @@
 4. Verified links are counted per text and joined into near-duplicate classes.
 
 ``doc_id`` names a document: rows that repeat an id count as one document. Rows
-without an id and texts without words take no part.
+without an id take no part, and texts without words have no links.
 """
 
 from __future__ import annotations
@@ -186,12 +186,12 @@ def verified_links(documents: DataFrame, groups: DataFrame, similarity: float =
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILAR, recall: float = RECALL) -> DataFrame:
-    """One row per document that has words: ``doc_id``, ``class_id``, ``text_id``, ``n_links``.
+    """One row per document: ``doc_id``, ``class_id``, ``text_id``, ``n_links``.
 
     ``class_id`` is the smallest id among all documents that chains of links
     lead to, ``text_id`` the smallest id of a document with exactly this text,
     and ``n_links`` the number of different texts with a Jaccard similarity of
-    at least ``similarity`` to this one.
+    at least ``similarity`` to this one. A document without words is a class of its own.
     """
     signed = checkpointed(signatures(documents, *choose_bands(similarity, recall)))
     copies = signed.groupBy("digest").agg(F.min("doc_id").alias("text_id"))
@@ -201,8 +201,12 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILAR, recall: f
     classes = connected_components(links.select(F.col("root").alias("a"), F.col("id").alias("b")))
     counts = links.groupBy("id").agg(F.sum("links").alias("n_links"))
     found = classes.join(counts, "id").select(F.col("id").alias("text_id"), F.col("component").alias("class_id"), "n_links")
-    return splittable_join(members, found, ["text_id"], "left").select(
-        "doc_id", F.coalesce("class_id", "text_id").alias("class_id"), "text_id", F.coalesce("n_links", F.lit(0)).alias("n_links")
+    everyone = documents.select(F.col("doc_id").cast("bigint").alias("doc_id")).where("doc_id is not null").distinct()
+    return everyone.join(splittable_join(members, found, ["text_id"], "left"), "doc_id", "left").select(
+        "doc_id",
+        F.coalesce("class_id", "text_id", "doc_id").alias("class_id"),
+        F.coalesce("text_id", "doc_id").alias("text_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 
 
