@@ -112,6 +112,21 @@ def test_similar_lines_are_kept_once(spark):
     assert fuzzy_lines.without_repeated_lines(documents.limit(0)).count() == 0
 
 
+def test_variants_of_a_very_common_line_go_however_many_there_are(spark, monkeypatch):
+    """Each variant is similar to the common line only, not to the other variants."""
+    monkeypatch.setattr(ngram_join, "BLOCK_MEMBERS", 40)
+    rng = random.Random(8)
+    words = sentence(rng, 14)
+    made_up = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(300)]
+    variants = [" ".join([*words[:at], word, *words[at:]]) for word in made_up for at in [rng.randrange(3, 12)]]
+    texts = [" ".join(words), *variants]
+    sets = [{t[i : i + 8] for i in range(len(t) - 7)} for t in texts]
+    alike = [len(s & sets[0]) >= 0.8 * len(s | sets[0]) for s in sets]
+    assert all(alike)
+    found = fuzzy_lines.without_repeated_lines(spark.createDataFrame(rows_of(texts), SCHEMA)).collect()
+    assert {r.doc_id for r in found if r.lines_removed == 0} == {0}
+
+
 @pytest.mark.parametrize("crowded", [0, 1000])
 def test_repeated_strings_match_brute_force(spark, crowded):
     rng = random.Random(6)

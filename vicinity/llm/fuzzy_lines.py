@@ -1,115 +1,109 @@
 """Remove lines that other lines repeat, exactly or nearly, across all documents.
 
-Everything here is a DataFrame expression. A line's set is its overlapping runs
-of ``SHINGLE_CHARS`` characters. The ``SIGNATURE`` smallest hashes of the set
-form its MinHash signature (see :func:`signature`), and each two neighbours in
-it one band: two lines with a Jaccard similarity of 0.8 share a band with a
-chance of 99 %.
-
-Lines of a small bucket are all compared with one another. In a large bucket,
-every line is compared with ``HUBS`` of its members, picked by different hashes.
-Lines that only share a common passage fill such buckets; lines that are truly
-alike also meet in their other bands. Candidates with at least ``SHARED``
-signature hashes in common are checked on their full sets, union-find joins the
-pairs that hold, and of each component the line stays that comes first by
-``doc_id`` and place.
-
-Blank lines always stay. Null texts stay null. Rows that repeat a ``doc_id``
-are taken for copies of one document, and rows without one stay as they are.
-Lines are named by 64-bit hashes.
+A line's set is its overlapping runs of ``SHINGLE_CHARS`` characters. Lines are
+shuffled on the hashes of their MinHash bands, and those that share one form
+candidate groups. Within a group all lines are compared on their full sets, a
+large group in pairs of blocks of bounded size. Union-find joins the pairs that
+hold, and of each component the line stays that comes first by ``doc_id`` and place.
+
+Signatures and comparisons run on numpy arrays inside tasks; the rest is
+DataFrame expressions. Blank lines always stay. Null texts stay null. Rows that
+repeat a ``doc_id`` are taken for copies of one document, and rows without one
+stay as they are. Lines are named by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vicinity.llm.words import SIMILAR
+from vicinity.llm.ngram_join import choose_bands, verified_links
+from vicinity.llm.words import SIMILAR, mix
 from vicinity.operators.graph import connected_components
 from vicinity.operators.joins import splittable_join
 from vicinity.sources.storage import checkpointed
 
 SHINGLE_CHARS = 8
-SIGNATURE = 8
-SHARED = 3
-WORD_CHARS = 20
-SMALL_BUCKET = 12
-HUBS = 4
-BROADCAST_IDS = 1_000_000
-
-
-def _runs(line: Column, where: str = "") -> Column:
-    """The runs of ``SHINGLE_CHARS`` characters that start where the pattern allows."""
-    return F.regexp_extract_all(line, F.lit(f"(?s){where}(?=(.{{{SHINGLE_CHARS}}}))"), F.lit(1))
+RECALL = 0.995
+MAX_HASHES = 48
+CHUNK_LINES = 512
+BROADCAST_ROWS = 1_000_000
+_BASE = 0x9E3779B97F4A7C15
 
 
-def _hashes(runs: Column) -> Column:
-    return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
+def character_runs(lines: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the runs of ``SHINGLE_CHARS`` characters of each line in order, and where each line's runs end.
 
+    A shorter line is one run, filled up with zero characters.
+    """
+    filled = [(line or "").ljust(SHINGLE_CHARS, "\0") for line in lines]
+    run = np.frombuffer("".join(filled).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
+    width = 1
+    while width < SHINGLE_CHARS:
+        run = run[:-width] * np.uint64(pow(_BASE, width, 1 << 64)) + run[width:]
+        width *= 2
+    lengths = np.array([len(line) for line in filled], dtype=np.int64)
+    # Runs that start in a line's last characters would reach into the next line.
+    inside = np.ones(len(run), dtype=bool)
+    borders = np.cumsum(lengths)[:-1]
+    inside[(borders[:, None] - np.arange(1, SHINGLE_CHARS)).ravel()] = False
+    return mix(run[inside]), np.cumsum(lengths - SHINGLE_CHARS + 1)
+
+
+def band_keys(lines: list[str], bands: int, rows: int) -> np.ndarray:
+    """One row of band hashes per line. The smallest values are taken on 32 bits, which halves the work."""
+    odd = np.random.Generator(np.random.PCG64(5)).integers(0, 1 << 31, bands * rows, dtype=np.uint32)
+    odd = odd * np.uint32(2) + np.uint32(1)
+    out = np.zeros((len(lines), bands), dtype=np.uint64)
+    for first in range(0, len(lines), CHUNK_LINES):
+        hashes, ends = character_runs(lines[first : first + CHUNK_LINES])
+        low = hashes.astype(np.uint32)
+        starts = np.concatenate(([0], ends[:-1]))
+        part = out[first : first + CHUNK_LINES]
+        for k, multiplier in enumerate(odd):
+            minima = np.minimum.reduceat(low * multiplier, starts)
+            part[:, k // rows] = mix((part[:, k // rows] ^ minima) * np.uint64(_BASE) + np.uint64(k + 1))
+    return out
 
-def shingles(line: Column) -> Column:
-    """Hashes of the distinct runs of ``SHINGLE_CHARS`` characters; a shorter line is one run."""
-    return _hashes(F.when(F.length(line) < SHINGLE_CHARS, F.array(line)).otherwise(_runs(line)))
 
+def lines_of(documents: DataFrame) -> DataFrame:
+    """``(doc_id, line_no, id, line)`` of the lines that are not blank."""
+    lines = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.where(F.col("doc_id").isNotNull() & F.col("line").rlike("\\S")).withColumn("id", F.xxhash64("line"))
 
-def signature(line: Column) -> Column:
-    """The smallest shingle hashes in ascending order.
 
-    Only runs at the start of a word count, which is a fifth of the work. A line
-    with few spaces, as in scripts that write none, counts all its runs.
-    """
-    at_words = F.length(F.replace(line, F.lit(" "), F.lit(""))) * WORD_CHARS <= F.length(line) * (WORD_CHARS - 1)
-    runs = F.when(at_words, _runs(line, r"(?<!\S)")).otherwise(_runs(line))
-    return F.slice(F.sort_array(_hashes(runs)), 1, SIGNATURE)
+def _short(rows: DataFrame) -> DataFrame:
+    """``rows``, to be sent to every task if there are few of them."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
-def bands(least: Column) -> Column:
-    """One hash for each two neighbours in a signature; a signature of one hash has no band."""
-    return F.transform(F.slice(least, 2, SIGNATURE), lambda b, i: F.xxhash64(F.get(least, i), b))
+def candidate_groups(lines: DataFrame, bands: int, rows: int) -> DataFrame:
+    """``(id, component)`` of different lines that are linked by shared band hashes."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, first = np.unique(batch.column("id").to_numpy(), return_index=True)
+            keys = band_keys(batch.column("line").take(pa.array(first)).to_pylist(), bands, rows)
+            columns = [pa.array(np.repeat(ids, bands)), pa.array(keys.ravel().view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "key"])
 
-def lines_of(documents: DataFrame) -> DataFrame:
-    """``(doc_id, line_no, id, line)`` of the lines that are not blank."""
-    lines = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where("doc_id is not null and line rlike '\\\\S'").withColumn("id", F.xxhash64("line"))
-
-
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """``(a, b)`` line ids to compare, from ``(id, least)`` rows, without listing all pairs of a large bucket."""
-    members = signed.select("id", F.explode(bands(F.col("least"))).alias("key"))
-    shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    dealt = members.join(shared, "key")
-    large = dealt.where(F.col("n") > SMALL_BUCKET)
-    hubs = [F.min_by("id", F.xxhash64("id", F.lit(seed))) for seed in range(HUBS)]
-    hubs = large.groupBy("key").agg(F.array_distinct(F.array(*hubs)).alias("hubs"))
-    to_hubs = splittable_join(large, hubs, ["key"]).select(F.col("id").alias("a"), F.explode("hubs").alias("b"))
-    small = dealt.where(F.col("n") <= SMALL_BUCKET).groupBy("key").agg(F.collect_list("id").alias("ids"))
-    within = small.select(F.explode("ids").alias("a"), "ids").select("a", F.explode("ids").alias("b"))
-    pairs = to_hubs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).unionByName(within)
-    left = signed.select(F.col("id").alias("a"), F.col("least").alias("least_a"))
-    right = signed.select(F.col("id").alias("b"), F.col("least").alias("least_b"))
-    both = splittable_join(splittable_join(pairs.where("a < b").distinct(), left, ["a"]), right, ["b"])
-    needed = F.least(F.size("least_a"), F.size("least_b"), F.lit(SHARED))
-    return both.where(F.size(F.array_intersect("least_a", "least_b")) >= needed).select("a", "b")
+    keys = checkpointed(lines.select("id", "line").mapInArrow(run, "id bigint, key bigint"))
+    ends = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("_last"))
+    shared = checkpointed(ends.where("hub < _last").select("key", "hub"))
+    links = splittable_join(keys, _short(shared), ["key"]).where("id <> hub")
+    return connected_components(links.select(F.col("hub").alias("a"), F.col("id").alias("b")))
 
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILAR) -> DataFrame:
-    """``(a, b)`` ids of different lines whose shingle sets are similar."""
-    signed = checkpointed(lines.select("id", signature(F.col("line")).alias("least")).dropDuplicates(["id"]))
-    pairs = checkpointed(candidate_pairs(signed))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    # A short list of ids goes to every task; a longer one is joined by a shuffle of the lines.
-    short = wanted.count() <= BROADCAST_IDS
-    texts = lines.select("id", "line").join(F.broadcast(wanted) if short else wanted, "id").dropDuplicates(["id"])
-    left = texts.select(F.col("id").alias("a"), F.col("line").alias("line_a"))
-    right = texts.select(F.col("id").alias("b"), F.col("line").alias("line_b"))
-    both = splittable_join(splittable_join(pairs, left, ["a"]), right, ["b"])
-    # Bound to a lambda's argument, each set is computed once.
-    sets = F.array(F.struct(shingles(F.col("line_a")).alias("x"), shingles(F.col("line_b")).alias("y")))
-    alike = F.exists(
-        sets, lambda s: F.size(F.array_intersect(s.x, s.y)) * (1 + similarity) >= similarity * (F.size(s.x) + F.size(s.y)) - 1e-9
-    )
-    return both.where(alike).select("a", "b")
+    """``(a, b)`` ids of different lines that chains of similar shingle sets connect; their components are whole."""
+    groups = checkpointed(candidate_groups(lines, *choose_bands(similarity, RECALL, MAX_HASHES)))
+    candidates = lines.select("id", "line").join(_short(groups.select("id")), "id").dropDuplicates(["id"])
+    texts = candidates.select(F.col("id").alias("doc_id"), F.col("line").alias("text"))
+    return verified_links(texts, groups, similarity, character_runs).select(F.col("root").alias("a"), F.col("id").alias("b"))
 
 
 def repeated_lines(documents: DataFrame, similarity: float = SIMILAR) -> DataFrame:

@@ -16,7 +16,8 @@ without an id take no part, and texts without words have no links.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,12 @@ RECALL = 0.999
 MAX_HASHES = 64
 BLOCK_MEMBERS = 400
 CHUNK_TEXTS = 512
+OUTPUT_ROWS = 4096
 _COLUMNS = 4096
 
+#: From texts to the hashes of all their shingles in order, and where each text's shingles end.
+Shingler = Callable[[list[str | None]], tuple[np.ndarray, np.ndarray]]
+
 
 def choose_bands(similarity: float = SIMILAR, recall: float = RECALL, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
     """(bands, rows): the most rows per band, thus the fewest false candidates,
@@ -131,7 +136,9 @@ def _roots(linked: np.ndarray) -> np.ndarray:
     return root
 
 
-def compare_blocks(ids: list[int], texts: list[str], blocks: list[int], similarity: float) -> list[tuple[int, int, int]]:
+def compare_blocks(
+    ids: list[int], texts: list[str], blocks: list[int], similarity: float, shingler: Shingler = shingle_hashes
+) -> list[tuple[int, int, int]]:
     """``(id, root, links)`` for the texts of one pair of blocks that have links.
 
     Texts of a block are compared with those of the other block, or with each
@@ -139,7 +146,7 @@ def compare_blocks(ids: list[int], texts: list[str], blocks: list[int], similari
     """
     ids, first = np.unique(np.array(ids), return_index=True)
     blocks = np.array(blocks)[first]
-    hashes, ends = shingle_hashes([texts[i] for i in first])
+    hashes, ends = shingler([texts[i] for i in first])
     sets = [np.unique(part) for part in np.split(hashes, ends[:-1])]
     linked = np.zeros((len(ids), len(ids)), dtype=bool)
     left = np.flatnonzero(blocks == blocks.min())
@@ -152,7 +159,9 @@ def compare_blocks(ids: list[int], texts: list[str], blocks: list[int], similari
     return [(int(ids[i]), int(ids[root[i]]), int(links[i])) for i in np.flatnonzero(links)]
 
 
-def verified_links(documents: DataFrame, groups: DataFrame, similarity: float = SIMILAR) -> DataFrame:
+def verified_links(
+    documents: DataFrame, groups: DataFrame, similarity: float = SIMILAR, shingler: Shingler = shingle_hashes
+) -> DataFrame:
     """``(id, root, links)`` rows that hold every link between texts of a candidate group."""
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS).cast("int").alias("parts"))
     members = splittable_join(groups, sizes, ["component"]).withColumn("own", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
@@ -164,23 +173,23 @@ def verified_links(documents: DataFrame, groups: DataFrame, similarity: float =
     )
     keys = ["component", "low", "high"]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int]]:
         current, rows = None, []
-
-        def done() -> pa.RecordBatch:
-            out = compare_blocks(*map(list, zip(*rows, strict=True)), similarity) if len(rows) > 1 else []
-            return pa.RecordBatch.from_pylist([dict(zip(("id", "root", "links"), r, strict=True)) for r in out], schema=schema)
-
-        schema = pa.schema([("id", pa.int64()), ("root", pa.int64()), ("links", pa.int64())])
         for batch in batches:
             for component, low, high, own, doc, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if (component, low, high) != current:
-                    if rows:
-                        yield done()
+                    if len(rows) > 1:
+                        yield from compare_blocks(*map(list, zip(*rows, strict=True)), similarity, shingler)
                     current, rows = (component, low, high), []
                 rows.append((doc, text, own))
-        if rows:
-            yield done()
+        if len(rows) > 1:
+            yield from compare_blocks(*map(list, zip(*rows, strict=True)), similarity, shingler)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = links(batches)
+        while rows := list(islice(found, OUTPUT_ROWS)):
+            columns = [pa.array(column, pa.int64()) for column in zip(*rows, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "root", "links"])
 
     return dealt.select(*keys, "own", "id", "text").repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "id bigint, root bigint, links bigint")
 
