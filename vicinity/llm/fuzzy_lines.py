@@ -77,7 +77,8 @@ def lines_of(documents: DataFrame) -> DataFrame:
 
 
 def _short(rows: DataFrame) -> DataFrame:
-    """``rows``, to be sent to every task if there are few of them."""
+    """``rows``, stored, and to be sent to every task if there are few of them."""
+    rows = checkpointed(rows)
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
@@ -88,40 +89,47 @@ def candidate_groups(lines: DataFrame, bands: int, rows: int) -> DataFrame:
         for batch in batches:
             ids, first = np.unique(batch.column("id").to_numpy(), return_index=True)
             keys = band_keys(batch.column("line").take(pa.array(first)).to_pylist(), bands, rows)
-            columns = [pa.array(np.repeat(ids, bands)), pa.array(keys.ravel().view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "key"])
-
-    keys = checkpointed(lines.select("id", "line").mapInArrow(run, "id bigint, key bigint"))
-    ends = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("_last"))
-    shared = checkpointed(ends.where("hub < _last").select("key", "hub"))
-    links = splittable_join(keys, _short(shared), ["key"]).where("id <> hub")
+            offsets = pa.array(np.arange(len(ids) + 1, dtype=np.int32) * bands)
+            lists = pa.ListArray.from_arrays(offsets, pa.array(keys.ravel().view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array(ids), lists], names=["id", "keys"])
+
+    signed = checkpointed(lines.select("id", "line").mapInArrow(run, "id bigint, keys array<bigint>"))
+    # Most keys occur once. They are found without their ids, so that only shared keys travel with them.
+    shared = signed.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = splittable_join(signed.select("id", F.explode("keys").alias("key")), _short(shared.select("key")), ["key"])
+    members = checkpointed(members)
+    hubs = members.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").drop("last")
+    links = splittable_join(members, _short(hubs), ["key"]).where("id <> hub")
     return connected_components(links.select(F.col("hub").alias("a"), F.col("id").alias("b")))
 
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILAR) -> DataFrame:
     """``(a, b)`` ids of different lines that chains of similar shingle sets connect; their components are whole."""
-    groups = checkpointed(candidate_groups(lines, *choose_bands(similarity, RECALL, MAX_HASHES)))
+    groups = candidate_groups(lines, *choose_bands(similarity, RECALL, MAX_HASHES))
     candidates = lines.select("id", "line").join(_short(groups.select("id")), "id").dropDuplicates(["id"])
     texts = candidates.select(F.col("id").alias("doc_id"), F.col("line").alias("text"))
     return verified_links(texts, groups, similarity, character_runs).select(F.col("root").alias("a"), F.col("id").alias("b"))
 
 
 def repeated_lines(documents: DataFrame, similarity: float = SIMILAR) -> DataFrame:
-    """``(doc_id, line_nos)``: the places of the lines to remove from each document."""
+    """``(doc_id, line_no)``: the places of the lines to remove."""
     lines = lines_of(documents)
     classes = connected_components(similar_lines(lines, similarity))
-    places = splittable_join(lines.select("id", "doc_id", "line_no"), classes, ["id"], "left").select(
+    places = splittable_join(lines.select("id", "doc_id", "line_no"), _short(classes), ["id"], "left").select(
         F.coalesce("component", "id").alias("class"), "doc_id", "line_no"
     )
     first = places.groupBy("class").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("n"))
-    surplus = splittable_join(places, first.where("n > 1"), ["class"]).where(F.struct("doc_id", "line_no") != F.col("first"))
-    return surplus.groupBy("doc_id").agg(F.collect_set("line_no").alias("line_nos"))
+    repeated = splittable_join(places, _short(first.where("n > 1").drop("n")), ["class"])
+    return repeated.where(F.struct("doc_id", "line_no") != F.col("first")).select("doc_id", "line_no")
 
 
 def without_repeated_lines(documents: DataFrame, similarity: float = SIMILAR) -> DataFrame:
     """``documents`` with repeated lines cut from ``text``, and the column
     ``lines_removed``; other columns and the number of rows are unchanged."""
-    surplus = repeated_lines(documents, similarity).select(F.col("doc_id").alias("_doc"), "line_nos")
+    places = checkpointed(repeated_lines(documents, similarity))
+    surplus = places.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line_no").alias("line_nos"))
+    if places.count() <= BROADCAST_ROWS:
+        surplus = F.broadcast(surplus)
     joined = documents.join(surplus, documents["doc_id"].cast("bigint") == F.col("_doc"), "left")
     lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "line_nos")
