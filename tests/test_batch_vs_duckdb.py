@@ -27,6 +27,8 @@ CASES = {
     "infected_without_contacts": (batch.infected_without_contacts, sql.INFECTED_WITHOUT_CONTACTS_SQL),
     "contact_density_by_cell": (batch.contact_density_by_cell, sql.CONTACT_DENSITY_BY_CELL_SQL),
     "contact_pairs_at_radius": (batch.contact_pairs_at_radius, sql.CONTACT_PAIRS_AT_RADIUS_SQL),
+    "contacts_within_distance_band": (batch.contacts_within_distance_band, sql.CONTACTS_WITHIN_DISTANCE_BAND_SQL),
+    "contact_counts_by_cell_radius": (batch.contact_counts_by_cell_radius, sql.CONTACT_COUNTS_BY_CELL_RADIUS_SQL),
     "exposure_hops": (batch.exposure_hops, sql.EXPOSURE_HOPS_SQL),
     "contact_clusters": (batch.contact_clusters, sql.CONTACT_CLUSTERS_SQL),
     "high_value_purchases": (batch.high_value_purchases, sql.HIGH_VALUE_PURCHASES_SQL),

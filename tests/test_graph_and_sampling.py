@@ -6,7 +6,7 @@ from __future__ import annotations
 import random
 from collections import deque
 
-from vicinity.operators import graph, sampling
+from vicinity.operators import contacts, graph, sampling
 
 
 def _union_find(edges):
@@ -79,12 +79,20 @@ def test_draw_with_replacement(spark):
     first = sorted(map(tuple, sampling.draw_with_replacement(df, 100, seed=9).collect()))
     again = sorted(map(tuple, sampling.draw_with_replacement(df, 100, seed=9).collect()))
     assert first == again
+    assert first == sorted(map(tuple, sampling.draw_with_replacement(df.repartition(3), 100, seed=9).collect()))
     assert 1 <= len(first) <= 100 and len({r[0] for r in first}) == len(first)
     assert all(r[1] == r[0] % 97 and r[2] is None for r in first)
     few = spark.range(3).selectExpr("id", "1 AS x", "2 AS y")
     assert 1 <= sampling.draw_with_replacement(few, 100, seed=1).count() <= 3
 
 
+def test_a_crowded_spot_gives_one_edge_per_id(spark):
+    schema = "id BIGINT, x INT, y INT"
+    people = spark.createDataFrame([(i, 0, 0) for i in range(60)], schema)
+    infected = spark.createDataFrame([*[(i, 1, 1) for i in range(40, 90)], (99, 500, 500), (98, None, 1)], schema)
+    assert sorted(map(tuple, contacts.contact_edges(people, infected).collect())) == [(0, i) for i in range(1, 90)]
+
+
 def test_flag_members(spark):
     people = spark.createDataFrame([(1, 0, 0), (2, 1, 1), (3, None, 2)], "id BIGINT, x INT, y INT")
     infected = spark.createDataFrame([(2, 9, 9), (2, 9, 9), (7, 0, 0)], "id BIGINT, x INT, y INT")

@@ -119,3 +119,18 @@ def test_sketch_quartiles_within_rank_tolerance(spark):
         ranks = [i + 1 for i, v in enumerate(ordered) if v == row[name]]
         assert any(abs(r - target) <= 3 for r in ranks)
     assert row["q1"] <= row["median"] <= row["q3"]
+
+
+def test_purchase_stats_by_country(spark):
+    t1 = spark.createDataFrame(
+        [(1, 2, 700.0), (1, 2, 900.0), (2, 2, 800.0), (2, None, 650.0), (9, 2, 999.0), (None, 2, 999.0)],
+        "CustID BIGINT, TransNumItems INT, TransTotal FLOAT",
+    )
+    customers = spark.createDataFrame([(1, 44), (2, 44), (2, None)], "ID BIGINT, CountryCode INT")
+    found = {tuple(r) for r in purchases.purchase_stats_by_country(t1, customers).collect()}
+    assert found == {
+        (44, 2, 800.0, 700.0, 900.0),
+        (44, None, 650.0, 650.0, 650.0),
+        (None, 2, 800.0, 800.0, 800.0),
+        (None, None, 650.0, 650.0, 650.0),
+    }

@@ -21,6 +21,8 @@ cost does not depend on how crowded a spot is or how often a row is copied.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,7 @@ from vicinity.operators.spatial import (
     position_weights,
     same_id_near,
 )
+from vicinity.sources.storage import checkpointed
 
 RADIUS = 6
 INFECTED_FLAG = "yes"
@@ -45,7 +48,7 @@ def infected_people(people_status: DataFrame, flag: str = INFECTED_FLAG) -> Data
     return people_status.where(F.col("infected") == F.lit(flag)).select("id", "x", "y")
 
 
-def _pairs(people: DataFrame, infected: DataFrame, radius: float) -> DataFrame:
+def _pairs(people: DataFrame, infected: DataFrame, radius: float, min_dist2: int = 0) -> DataFrame:
     """(person row, infected row) pairs within radius with different ids.
 
     Rows are joined as they are: the answer lists every pair, so collapsing
@@ -56,7 +59,12 @@ def _pairs(people: DataFrame, infected: DataFrame, radius: float) -> DataFrame:
     ppl = people.select("id", "x", "y")
     inf = infected.select(F.col("id").alias("iid"), F.col("x").alias("rx"), F.col("y").alias("ry"))
     pairs = distance_join(
-        ppl, inf, radius, condition=F.col("id") != F.col("iid"), broadcast_max_rows=BROADCAST_MAX_ROWS
+        ppl,
+        inf,
+        radius,
+        min_dist2=min_dist2,
+        condition=F.col("id") != F.col("iid"),
+        broadcast_max_rows=BROADCAST_MAX_ROWS,
     )
     return pairs.select(
         F.col("id").alias("person_id"), F.col("iid").alias("infected_id"), "x", "y", "rx", "ry", DIST2
@@ -159,9 +167,32 @@ def contacts_per_person(people: DataFrame, infected: DataFrame, radius: float =
 
 
 def contact_edges(people: DataFrame, infected: DataFrame, radius: float = RADIUS) -> DataFrame:
-    """Distinct (person id, infected id) contact pairs as graph edges ``(a, b)``."""
-    pairs = _pairs(people, infected, radius)
-    return pairs.select(F.col("person_id").alias("a"), F.col("infected_id").alias("b")).distinct()
+    """Edges ``(a, b)`` that connect the same ids as the contact pairs do, without listing the pairs.
+
+    The people ids near an infected position and the ids infected there are all
+    connected, as soon as somebody is near and there are two different ids. Each is
+    linked to the smallest, so a crowded spot gives one edge per id.
+    """
+    spots = infected.select(F.col("x").alias("rx"), F.col("y").alias("ry")).distinct()
+    near = distance_join(people.select("id", "x", "y"), spots, radius, broadcast_max_rows=BROADCAST_MAX_ROWS)
+    there = infected.where("x is not null and y is not null").select("id", F.col("x").alias("rx"), F.col("y").alias("ry"))
+    members = checkpointed(
+        near.select("id", "rx", "ry", F.lit(True).alias("near")).unionByName(there.distinct().withColumn("near", F.lit(False)))
+    )
+    least = members.groupBy("rx", "ry").agg(F.min("id").alias("a"), F.max("id").alias("last"), F.max("near").alias("any_near"))
+    least = least.where("any_near and a < last").select("rx", "ry", "a")
+    edges = splittable_join(members, least, ["rx", "ry"]).where("id <> a")
+    return edges.select("a", F.col("id").alias("b")).distinct()
+
+
+def near_misses(people: DataFrame, infected: DataFrame, inner: int = RADIUS, outer: int = 15) -> DataFrame:
+    """Pairs with different ids that are more than ``inner`` but at most ``outer`` apart, with their distance.
+
+    Repeated input rows repeat their pairs.
+    """
+    return _pairs(people, infected, outer, min_dist2=inner * inner + 1).select(
+        "person_id", "infected_id", F.sqrt(F.col(DIST2).cast("double")).alias("distance")
+    )
 
 
 def infected_without_contacts(people: DataFrame, infected: DataFrame, radius: float = RADIUS) -> DataFrame:
@@ -229,3 +260,14 @@ def contact_density_by_cell(
         .agg(F.sum("k").cast("bigint").alias("num_pairs"))
         .where(F.col("num_pairs") > 0)
     )
+
+
+def contact_density_by_radius(
+    people: DataFrame, infected: DataFrame, radii: tuple[int, ...] = (6, 10, 15), cell: int = 100
+) -> DataFrame:
+    """:func:`contact_density_by_cell` for several radii, one row per cell and radius."""
+    counts = [
+        contact_density_by_cell(people, infected, radius, cell).select("cell_x", "cell_y", F.lit(radius).alias("radius"), "num_pairs")
+        for radius in radii
+    ]
+    return reduce(DataFrame.unionByName, counts)

@@ -171,3 +171,17 @@ def spend_by_country(t1: DataFrame, customers: DataFrame) -> DataFrame:
             F.sum(F.col("money") * F.col("copies")).alias("TotalAmountSpent"),
         )
     )
+
+
+def purchase_stats_by_country(t1: DataFrame, customers: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """T2 per customer ``CountryCode`` and ``TransNumItems`` (NULL is a group of its own in both).
+
+    Every matching pair of a T1 row and a customer row counts, at any age.
+    """
+    totals = t1.select("CustID", "TransNumItems", "TransTotal")
+    countries = customers.select(F.col("ID").alias("CustID"), "CountryCode")
+    return splittable_join(totals, countries, ["CustID"]).groupBy("CountryCode", "TransNumItems").agg(
+        approx_quantile(F.col("TransTotal"), 0.5, accuracy).alias("MedianTotal"),
+        F.min("TransTotal").alias("MinTotal"),
+        F.max("TransTotal").alias("MaxTotal"),
+    )

@@ -1,13 +1,4 @@
-"""Drawing infected people from a population and flagging them.
-
-:func:`draw_with_replacement` makes exactly ``k`` uniform draws over all rows
-without moving rows to the driver: rows get a global index from their
-partition's offset plus their position in it (one small aggregate of one row
-per partition), ``k`` indices are drawn from a seeded generator, and a semi
-join keeps the drawn rows. Only the partition counts and the ``k`` indices
-pass through the driver; both are bounded (by the partition count and by
-``k``), so the index table is broadcast on a proven size.
-"""
+"""Drawing infected people from a population and flagging them."""
 
 from __future__ import annotations
 
@@ -19,34 +10,16 @@ from pyspark.sql import functions as F
 def draw_with_replacement(df: DataFrame, k: int, seed: int) -> DataFrame:
     """``k`` uniform draws with replacement; each drawn row is returned once.
 
-    The same input (same files and split settings) and seed give the same rows.
+    How many different rows ``k`` draws hit depends only on the number of rows,
+    and each set of that many rows is equally likely. So that number is drawn
+    first, and then the rows with the smallest seeded hashes are taken. The same
+    rows and seed give the same draw, however the rows are stored.
     """
-    spark = df.sparkSession
-    indexed = df.select(
-        "*",
-        F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_mid"),
-    ).withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
-    counts = sorted(
-        (int(r["_pid"]), int(r["_cnt"]))
-        for r in indexed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt")).collect()
-    )
-    offsets, total = [], 0
-    for pid, cnt in counts:
-        offsets.append((pid, total))
-        total += cnt
+    total = df.count()
     if total == 0 or k <= 0:
         return df.limit(0)
-    rng = np.random.default_rng(seed)
-    picks = sorted({int(i) for i in rng.integers(0, total, size=k)})
-    offset_df = spark.createDataFrame(offsets, "_pid INT, _off BIGINT")
-    picked = spark.createDataFrame([(i,) for i in picks], "_idx BIGINT")
-    return (
-        indexed.join(F.broadcast(offset_df), "_pid")
-        .withColumn("_idx", F.col("_off") + F.col("_pos"))
-        .join(F.broadcast(picked), "_idx", "left_semi")
-        .select(*df.columns)
-    )
+    different = len(np.unique(np.random.default_rng(seed).integers(0, total, size=k)))
+    return df.orderBy(F.xxhash64(F.lit(seed), *df.columns), *df.columns).limit(different)
 
 
 def flag_members(people: DataFrame, infected: DataFrame, flag: str = "infected") -> DataFrame:

@@ -69,6 +69,14 @@ def contact_pairs_at_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     return contacts.contact_pairs(*_people(spark, data_dir), radius=15)
 
 
+def contacts_within_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contacts.near_misses(*_people(spark, data_dir), inner=6, outer=15)
+
+
+def contact_counts_by_cell_radius(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contacts.contact_density_by_radius(*_people(spark, data_dir), radii=(6, 10, 15), cell=100)
+
+
 def exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.exposure_hops(*_people(spark, data_dir), radius=6, max_hops=3)
 
@@ -119,6 +127,10 @@ def spend_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchases.spend_by_country(_t1(spark, data_dir), load_table(spark, data_dir, "customers"))
 
 
+def purchase_stats_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchases.purchase_stats_by_country(_t1(spark, data_dir), load_table(spark, data_dir, "customers"))
+
+
 def purchase_total_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchases.total_quartiles(_t1(spark, data_dir))
 

@@ -32,6 +32,19 @@ SELECT p.id AS person_id, i.id AS infected_id
 FROM people p JOIN infected i ON {_d2('p', 'i')} <= 225 AND p.id <> i.id
 """
 
+CONTACTS_WITHIN_DISTANCE_BAND_SQL = f"""
+SELECT p.id AS person_id, i.id AS infected_id, sqrt(CAST({_d2('p', 'i')} AS DOUBLE)) AS distance
+FROM people p JOIN infected i ON {_d2('p', 'i')} BETWEEN 37 AND 225 AND p.id <> i.id
+"""
+
+CONTACT_COUNTS_BY_CELL_RADIUS_SQL = f"""
+SELECT CAST(floor(p.x / 100) AS INTEGER) AS cell_x, CAST(floor(p.y / 100) AS INTEGER) AS cell_y,
+       CAST(r.radius AS INTEGER) AS radius, count(*) AS num_pairs
+FROM people p JOIN infected i ON {_d2('p', 'i')} <= 225 AND p.id <> i.id
+JOIN (VALUES (6), (10), (15)) r(radius) ON {_d2('p', 'i')} <= r.radius * r.radius
+GROUP BY 1, 2, 3
+"""
+
 CONTACT_PAIRS_WITH_DISTANCE_SQL = f"""
 SELECT p.id AS person_id, i.id AS infected_id, sqrt(CAST({_d2('p', 'i')} AS DOUBLE)) AS distance
 FROM people p JOIN infected i ON {_d2('p', 'i')} <= 36 AND p.id <> i.id
