@@ -10,6 +10,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from vicinity.llm import containment, fuzzy_lines, ngram_join, pieces, severity, suffix_index, token_counts, word_languages
@@ -69,6 +70,13 @@ def test_near_duplicates_match_all_pairs(spark):
     assert kept == {i for i in range(len(texts)) if root[i] == i} | {None}
 
 
+def test_pairs_of_exactly_the_threshold_are_linked():
+    for n in range(1, 400):
+        larger = np.arange(5 * n, dtype=np.uint64)
+        assert ngram_join._links([larger[: 4 * n]], [larger], 0.8).all()
+        assert not ngram_join._links([larger[: 4 * n - 1]], [larger], 0.8).any()
+
+
 def test_blocks_of_a_large_group_find_all_links(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK_MEMBERS", 5)
     rng = random.Random(4)

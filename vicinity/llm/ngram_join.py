@@ -118,7 +118,8 @@ def _links(left: list[np.ndarray], right: list[np.ndarray], similarity: float) -
         present[owner[a:b], column[a:b] - first] = 1
         common += present[: len(left)] @ present[len(left) :].T
     total = np.array([len(s) for s in left])[:, None] + np.array([len(s) for s in right])
-    return common * (1 + similarity) >= similarity * total - 1e-6
+    # In 32 bits, rounding would lose pairs of exactly this similarity.
+    return common.astype(np.float64) * (1 + similarity) >= similarity * total - 1e-6
 
 
 def _roots(linked: np.ndarray) -> np.ndarray:
