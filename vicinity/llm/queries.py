@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vicinity.llm import containment, fuzzy_lines, mtree, ngram_join, pieces, severity, suffix_index, warc, word_languages
+from vicinity.llm import exact_copies as exact_copies_
+from vicinity.llm import pivot_clusters
 from vicinity.llm import token_counts as token_counts_
 from vicinity.sources.tables import load_table
 
@@ -88,3 +90,28 @@ def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> Da
     """How much of every document repeats elsewhere, and the digest of the rest."""
     cut = suffix_index.without_repeats(load_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document each document is a copy of, and the digest of its text."""
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    documents = load_table(spark, data_dir, "documents").select("doc_id", "text", digest.alias("text_sha256"))
+    found = exact_copies_.exact_copies(documents)
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector of 64 components, after five rounds from 40 vectors drawn by hash."""
+    members, centroids = pivot_clusters.cluster_vectors(
+        load_table(spark, data_dir, "embeddings"), lambda vec_id: F.sha2(F.concat(F.lit("2:"), vec_id.cast("string")), 256)
+    )
+    rows = centroids.collect()
+    totals = centroids.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(sum(r.inertia for r in rows)).cast("bigint").alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    # One row per cluster, so the broadcast is bounded.
+    joined = members.join(F.broadcast(totals), "cluster")
+    return joined.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
