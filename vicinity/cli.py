@@ -25,7 +25,7 @@ from vicinity.streaming.landing import BatchStore, job_folders, landed_line_stre
 BATCH_QUERIES = (
     "contact_pairs", "contact_ids", "contact_counts", "contact_counts_nonzero", "infected_people",
     "contact_pairs_with_distance", "infected_contact_matches", "contacts_per_person",
-    "infected_without_contacts", "contact_density_by_cell", "contact_pairs_at_radius", "exposure_hops",
+    "infected_without_contacts", "contact_density_by_cell", "contact_pairs_at_radius", "nearest_infected", "exposure_hops",
     "contact_clusters", "high_value_purchases", "purchase_stats_approx", "purchase_stats_exact",
     "young_customers", "customer_spend", "purchases_without_customer", "young_customers_without_purchases",
     "top_young_spenders", "spend_by_country", "purchase_total_quartiles", "read_point_files",

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vicinity.operators import contacts, graph, purchases
+from vicinity.operators import contacts, graph, nearest, purchases
 from vicinity.sources import landed
 from vicinity.sources.tables import load_table
 
@@ -77,6 +77,10 @@ def contact_counts_by_cell_radius(spark: SparkSession, data_dir: str) -> DataFra
     return contacts.contact_density_by_radius(*_people(spark, data_dir), radii=(6, 10, 15), cell=100)
 
 
+def nearest_infected(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nearest.nearest_infected(*_people(spark, data_dir))
+
+
 def exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.exposure_hops(*_people(spark, data_dir), radius=6, max_hops=3)
 

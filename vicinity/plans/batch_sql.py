@@ -27,6 +27,17 @@ SELECT p.id AS person_id, i.id AS infected_id
 FROM people p JOIN infected i ON {_d2('p', 'i')} <= 36 AND p.id <> i.id
 """
 
+NEAREST_INFECTED_SQL = f"""
+SELECT person_id, infected_id, sqrt(CAST(d2 AS DOUBLE)) AS distance
+FROM (
+    SELECT p.id AS person_id, i.id AS infected_id, {_d2('p', 'i')} AS d2,
+           row_number() OVER (PARTITION BY p.id ORDER BY {_d2('p', 'i')}, i.id) AS nr
+    FROM people p
+    LEFT JOIN infected i ON i.id <> p.id AND p.x + p.y IS NOT NULL AND i.x + i.y IS NOT NULL
+)
+WHERE nr = 1
+"""
+
 CONTACT_PAIRS_AT_RADIUS_SQL = f"""
 SELECT p.id AS person_id, i.id AS infected_id
 FROM people p JOIN infected i ON {_d2('p', 'i')} <= 225 AND p.id <> i.id
