@@ -39,6 +39,10 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "purchase_file_report_stored": jobs.purchase_file_report_job,
     "sample_infected": jobs.sample_infected_job,
     "flag_infected": jobs.flag_infected_job,
+    "outbreak_scenario_job": jobs.outbreak_scenario_job,
+    "current_purchases_job": jobs.current_purchases_job,
+    "purchase_reports_job": jobs.purchase_reports_job,
+    "new_contacts_by_day_job": jobs.new_contacts_by_day_job,
     "contact_pairs_job": jobs.contact_pairs_job,
     "contact_ids_job": jobs.contact_ids_job,
     "contact_counts_job": jobs.contact_counts_job,

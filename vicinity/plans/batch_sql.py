@@ -190,9 +190,9 @@ GROUP BY c.CountryCode
 # -- landed files --------------------------------------------------------------------
 
 
-def _cleaned(table: str, once: bool = True) -> str:
+def _cleaned(table: str, once: bool = True, keep_empty: bool = False) -> str:
     """Lines of each file's earliest delivery (or all deliveries), carriage
-    return dropped, empty lines skipped, split into the list f."""
+    return dropped, empty lines skipped (or kept), split into the list f."""
     source = table
     if once:
         source = (
@@ -204,7 +204,7 @@ def _cleaned(table: str, once: bool = True) -> str:
   FROM (SELECT source_file, line_no, landed_at,
                CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS line
         FROM {source} s) c
-  WHERE line <> ''"""
+  WHERE {keep_empty} OR line <> ''"""
 
 
 def _int_ok(e: str, t: str = "BIGINT") -> str:
@@ -228,7 +228,7 @@ def _bad_dec(e: str) -> str:
 
 
 _POINTS_CHECKED = f"""
-WITH cleaned AS ({_cleaned('point_lines')}),
+WITH cleaned AS ({_cleaned('point_lines', keep_empty=True)}),
 kinds AS (SELECT *, regexp_extract(source_file, '([^/]+)/[^/]*$', 1) AS kind FROM cleaned),
 checked AS (
   SELECT *, COALESCE(
@@ -248,21 +248,21 @@ FROM checked WHERE ok
 
 READ_POINT_FILES_SQL = _POINTS_CHECKED + _POINTS
 
-POINT_FILE_REJECTS_SQL = _POINTS_CHECKED + "SELECT source_file, line_no, line FROM checked WHERE NOT ok"
+POINT_FILE_REJECTS_SQL = _POINTS_CHECKED + "SELECT source_file, line_no, line FROM checked WHERE NOT ok AND line <> ''"
 
 POINT_FILE_REPORT_SQL = _POINTS_CHECKED + """
-SELECT source_file, any_value(kind) AS kind, count(*) AS data_lines,
-       count(*) FILTER (WHERE NOT ok) AS rejected_lines, CAST(min(landed_at) AS TIMESTAMP) AS first_landed_at
+SELECT source_file, any_value(kind) AS kind, count(*) FILTER (WHERE line <> '') AS data_lines,
+       count(*) FILTER (WHERE NOT ok AND line <> '') AS rejected_lines, CAST(min(landed_at) AS TIMESTAMP) AS first_landed_at
 FROM checked GROUP BY source_file
 """
 
 
-def _purchases_from_lines(header: bool) -> str:
+def _purchases_from_lines(header: bool, more: str = "") -> str:
     where = "WHERE line_no > 1" if header else ""
     return f"""
 SELECT {_int('f[1]', 'BIGINT')} AS TransID, {_int('f[2]', 'BIGINT')} AS CustID,
        {_dec('f[3]')} AS TransTotal, {_int('f[4]', 'INTEGER')} AS TransNumItems,
-       NULLIF(f[5], '') AS TransDesc
+       NULLIF(f[5], '') AS TransDesc{more}
 FROM ({_cleaned('purchase_lines')}) c {where}
 """
 
@@ -280,10 +280,10 @@ WHERE line_no > 1 AND {_PURCHASE_BAD}
 """
 
 PURCHASE_FILE_REPORT_SQL = f"""
-SELECT source_file, count(*) FILTER (WHERE line_no > 1) AS data_lines,
-       count(*) FILTER (WHERE line_no > 1 AND {_PURCHASE_BAD}) AS rejected_lines,
+SELECT source_file, count(*) FILTER (WHERE line <> '' AND line_no > 1) AS data_lines,
+       count(*) FILTER (WHERE line <> '' AND line_no > 1 AND {_PURCHASE_BAD}) AS rejected_lines,
        CAST(min(landed_at) AS TIMESTAMP) AS first_landed_at
-FROM ({_cleaned('purchase_lines')}) c GROUP BY source_file
+FROM ({_cleaned('purchase_lines', keep_empty=True)}) c GROUP BY source_file
 """
 
 
@@ -306,10 +306,10 @@ WHERE line_no > 1 AND {_CUSTOMER_BAD}
 """
 
 CUSTOMER_FILE_REPORT_SQL = f"""
-SELECT source_file, count(*) FILTER (WHERE line_no > 1) AS data_lines,
-       count(*) FILTER (WHERE line_no > 1 AND {_CUSTOMER_BAD}) AS rejected_lines,
+SELECT source_file, count(*) FILTER (WHERE line <> '' AND line_no > 1) AS data_lines,
+       count(*) FILTER (WHERE line <> '' AND line_no > 1 AND {_CUSTOMER_BAD}) AS rejected_lines,
        CAST(min(landed_at) AS TIMESTAMP) AS first_landed_at
-FROM ({_cleaned('customer_lines')}) c GROUP BY source_file
+FROM ({_cleaned('customer_lines', keep_empty=True)}) c GROUP BY source_file
 """
 
 REDELIVERED_FILES_SQL = """
@@ -362,6 +362,25 @@ _T1_FROM_LINES = f"SELECT * FROM ({READ_PURCHASE_FILES_SQL}) p WHERE TransTotal
 
 HIGH_VALUE_PURCHASES_JOB_SQL = _T1_FROM_LINES
 
+CURRENT_PURCHASES_JOB_SQL = f"""
+SELECT TransID, CustID, TransTotal, TransNumItems, TransDesc, source_file
+FROM (SELECT *, row_number() OVER (PARTITION BY TransID ORDER BY landed_at DESC, source_file DESC, line_no DESC) AS nr
+      FROM ({_purchases_from_lines(True, ", source_file, line_no, landed_at")}) p)
+WHERE nr = 1 AND TransID IS NOT NULL
+"""
+
+NEW_CONTACTS_BY_DAY_JOB_SQL = f"""
+{_POINTS_CHECKED},
+points AS (SELECT kind, TRY_CAST(f[1] AS BIGINT) AS id, TRY_CAST(f[2] AS INTEGER) AS x, TRY_CAST(f[3] AS INTEGER) AS y,
+                  CAST(CAST(landed_at AS TIMESTAMP) AS DATE) AS day FROM checked WHERE ok),
+pairs AS (SELECT p.id AS person_id, i.id AS infected_id, min(greatest(p.day, i.day)) AS day
+          FROM points p JOIN points i ON {_d2('p', 'i')} <= 36 AND p.id <> i.id
+          WHERE p.kind = 'people' AND i.kind = 'infected' GROUP BY 1, 2),
+exposed AS (SELECT person_id, min(day) AS day FROM pairs GROUP BY 1)
+SELECT day, count(*) AS new_contacts, (SELECT count(*) FROM exposed e WHERE e.day = pairs.day) AS new_people
+FROM pairs GROUP BY day
+"""
+
 PURCHASE_STATS_EXACT_JOB_SQL = f"""
 SELECT TransNumItems, median(CAST(TransTotal AS DOUBLE)) AS MedianTotal,
        min(TransTotal) AS MinTotal, max(TransTotal) AS MaxTotal
@@ -376,6 +395,15 @@ WHERE c.Age BETWEEN 18 AND 25
 GROUP BY t.CustID, c.Age
 """
 
+PURCHASE_REPORTS_JOB_SQL = f"""
+WITH t1 AS ({_T1_FROM_LINES}), t3 AS ({CUSTOMER_SPEND_JOB_SQL})
+SELECT 'T1' AS report, count(*) AS num_rows, CAST(min(TransTotal) AS DOUBLE) AS smallest, CAST(max(TransTotal) AS DOUBLE) AS largest FROM t1
+UNION ALL
+SELECT 'T2', count(DISTINCT coalesce(TransNumItems, -1)), CAST(min(TransTotal) AS DOUBLE), CAST(max(TransTotal) AS DOUBLE) FROM t1
+UNION ALL
+SELECT 'T3', count(*), min(TotalAmountSpent), max(TotalAmountSpent) FROM t3
+"""
+
 PURCHASE_SESSION_SPEND_SQL = f"""
 SELECT t.CustID, c.Age, CAST(sum(t.TransNumItems) AS BIGINT) AS total_num_items,
        sum(CAST(t.TransTotal AS DOUBLE)) AS total_amount_spent

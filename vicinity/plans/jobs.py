@@ -4,7 +4,8 @@ The purchase chain hands tables over through storage, as separate jobs do:
 T1 is stored once as CSV with a header, and the T2 and T3 jobs read it back
 with its declared schema. The newest T1 that was stored completely from the
 files landed so far is reused, so a rerun after a stop does not recompute it. Results go to new folders, and a
-write fails rather than replace a folder that exists.
+write fails rather than replace a folder that exists. Where a job replaces its earlier output, a pointer file
+names the folder that counts (:mod:`vicinity.sources.versions`).
 
 The contact jobs land the point files in one pass: every non-empty line of
 each file's first delivery is parsed and written once, partitioned into good
@@ -19,23 +20,26 @@ stored result read back; the others are the building blocks they use.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import posixpath
 import time
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from vicinity.operators import contacts, purchases, sampling
-from vicinity.sources import landed
-from vicinity.sources import csv_io
+from vicinity.operators import contact_days, contacts, purchases, sampling
+from vicinity.plans import purchase_merge
+from vicinity.sources import csv_io, landed, versions
 from vicinity.sources.csv_io import read_csv, write_csv
 from vicinity.sources.storage import child_paths, is_complete, new_dir, stable_dir
-from vicinity.sources.tables import PURCHASES_DDL, load_table
+from vicinity.sources.tables import PEOPLE_DDL, PEOPLE_STATUS_DDL, PURCHASES_DDL, load_table
 
 T2_APPROX_DDL = "TransNumItems INT, MedianTotal FLOAT, MinTotal FLOAT, MaxTotal FLOAT"
 T2_EXACT_DDL = "TransNumItems INT, MedianTotal DOUBLE, MinTotal FLOAT, MaxTotal FLOAT"
 T3_DDL = "CustID BIGINT, Age INT, TotalNumItems BIGINT, TotalAmountSpent DOUBLE"
+REPORT_SCHEMAS = {"T1": PURCHASES_DDL, "T2": T2_APPROX_DDL, "T3": T3_DDL}
 REPORT_DDL = "source_file STRING, data_lines BIGINT, rejected_lines BIGINT, first_landed_at TIMESTAMP"
 
 
@@ -75,7 +79,7 @@ def _sorted_points(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def landed_points(spark: SparkSession, out_dir: str) -> DataFrame:
     """Good rows stored by :func:`land_points` (the filter prunes to their folder)."""
-    return _sorted_points(spark, out_dir).where(F.col("good")).select("kind", "id", "x", "y", "status")
+    return _sorted_points(spark, out_dir).where(F.col("good")).select("kind", "id", "x", "y", "status", "landed_at")
 
 
 def quarantined_points(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -101,16 +105,18 @@ def _digest(path: str) -> str:
     return _digest_text(os.path.abspath(path))
 
 
-def _t1_folder(spark: SparkSession, data_dir: str) -> str:
-    """Where T1 of the files that have landed in ``data_dir`` so far is stored.
+def landed_state(*line_tables: DataFrame) -> str:
+    """A short text that changes as soon as another file has landed: a digest of all deliveries and their line counts."""
+    states = []
+    for lines in line_tables:
+        files = lines.groupBy("source_file", "landed_at").agg(F.count(F.lit(1)).alias("n"))
+        states.append(tuple(files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("source_file", "landed_at", "n").cast("decimal(38,0)"))).first()))
+    return _digest_text(repr(states))
 
-    The name follows from the deliveries and their line counts, so T1 is built
-    anew as soon as another file has landed.
-    """
-    lines = load_table(spark, data_dir, "purchase_lines")
-    files = lines.groupBy("source_file", "landed_at").agg(F.count(F.lit(1)).alias("n"))
-    state = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("source_file", "landed_at", "n").cast("decimal(38,0)"))).first()
-    return stable_dir(spark, f"T1-{_digest(data_dir)}-{_digest_text(repr(tuple(state)))}")
+
+def _t1_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where T1 of the files that have landed in ``data_dir`` so far is stored."""
+    return stable_dir(spark, f"T1-{_digest(data_dir)}-{landed_state(load_table(spark, data_dir, 'purchase_lines'))}")
 
 
 def store_t1(spark: SparkSession, data_dir: str) -> str:
@@ -179,24 +185,110 @@ def contact_counts_nonzero_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return contacts.contact_counts_nonzero(landed.status_points(_points(spark, data_dir)))
 
 
-def sample_infected_job(spark: SparkSession, data_dir: str, k: int = 100, seed: int = 17) -> DataFrame:
-    """Draw ``k`` people with replacement, store them as headerless CSV and return them.
+def _replaced_csv(spark: SparkSession, data_dir: str, name: str, table: DataFrame, schema: str) -> DataFrame:
+    """Store ``table`` as headerless CSV in place of what the job stored before, and read it back."""
+    root = stable_dir(spark, f"{name}-{_digest(data_dir)}")
+    return read_csv(spark, versions.replace(spark, root, lambda folder: write_csv(table, folder, header=False)), schema, header=False)
 
-    Every run stores a new version in its own folder; nothing earlier is deleted.
-    """
-    out = new_dir(spark, "infected-sample")
+
+def sample_infected_job(spark: SparkSession, data_dir: str, k: int = 100, seed: int = 17) -> DataFrame:
+    """Draw ``k`` people with replacement and store them in place of the last draw."""
     drawn = sampling.draw_with_replacement(load_table(spark, data_dir, "people"), k, seed)
-    write_csv(drawn, out, header=False)
-    return read_csv(spark, out, "id BIGINT, x INT, y INT", header=False)
+    return _replaced_csv(spark, data_dir, "infected-sample", drawn, PEOPLE_DDL)
 
 
 def flag_infected_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every person by membership in the infected ids, store the labelled
-    table as headerless CSV and return it (a new version per run)."""
-    out = new_dir(spark, "people-status")
+    """Label every person by membership in the infected ids and store the table in place of the last one."""
     flagged = sampling.flag_members(load_table(spark, data_dir, "people"), load_table(spark, data_dir, "infected"))
-    write_csv(flagged, out, header=False)
-    return read_csv(spark, out, "id BIGINT, x INT, y INT, infected STRING", header=False)
+    return _replaced_csv(spark, data_dir, "people-status", flagged, PEOPLE_STATUS_DDL)
+
+
+def store_scenario(people: DataFrame, root: str, k: int = 100, seed: int = 17) -> None:
+    """Draw ``k`` people with replacement as infected, label everyone by that draw, and store both tables under ``root``.
+
+    Both replace those of the previous scenario in one step; :func:`read_scenario` never mixes two draws.
+    """
+    spark = people.sparkSession
+
+    def write(folder: str) -> None:
+        infected = posixpath.join(folder, "infected")
+        write_csv(sampling.draw_with_replacement(people.select("id", "x", "y"), k, seed), infected, header=False)
+        drawn = read_csv(spark, infected, PEOPLE_DDL, header=False)
+        write_csv(sampling.flag_members(people, drawn), posixpath.join(folder, "people"), header=False)
+
+    versions.replace(spark, root, write)
+
+
+def read_scenario(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The infected ``(id, x, y)`` and the labelled people ``(id, x, y, infected)`` of the current scenario."""
+    folder = versions.current_folder(spark, root)
+    infected = read_csv(spark, posixpath.join(folder, "infected"), PEOPLE_DDL, header=False)
+    return infected, read_csv(spark, posixpath.join(folder, "people"), PEOPLE_STATUS_DDL, header=False)
+
+
+def outbreak_scenario_job(spark: SparkSession, data_dir: str, k: int = 100, seed: int = 17) -> DataFrame:
+    """Store a new scenario for the people of the folder and return its labelled people."""
+    root = stable_dir(spark, f"scenario-{_digest(data_dir)}")
+    store_scenario(load_table(spark, data_dir, "people"), root, k, seed)
+    return read_scenario(spark, root)[1]
+
+
+def current_purchases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge purchase files that landed since the last run into the stored table and return it."""
+    root = stable_dir(spark, f"current-purchases-{_digest(data_dir)}")
+    purchase_merge.merge_files(load_table(spark, data_dir, "purchase_lines"), root)
+    return purchase_merge.current_purchases(spark, root)
+
+
+def purchase_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring T1, T2 and T3 up to date with the landed files and return their control totals."""
+    root = stable_dir(spark, f"purchase-reports-{_digest(data_dir)}")
+    return purchase_reports(load_table(spark, data_dir, "purchase_lines"), load_table(spark, data_dir, "customer_lines"), root)
+
+
+def purchase_reports(purchase_lines: DataFrame, customer_lines: DataFrame, root: str) -> DataFrame:
+    """``(report, num_rows, smallest, largest)`` of the T1, T2 and T3 stored under ``root``.
+
+    All three belong to one run, named after the files that had landed. A run keeps a record of each report that it has
+    stored, with the totals counted while writing. Stopped early, it goes on after the last record; once further files have
+    landed, a new run renews all three. ``root`` points to the last run that finished (:func:`stored_reports`).
+    """
+    spark = purchase_lines.sparkSession
+    run = f"run-{landed_state(purchase_lines, customer_lines)}"
+
+    def store(name: str, table: Callable[[], DataFrame], smallest: str, largest: str) -> str:
+        place = posixpath.join(root, run, name)
+        if versions.get_current(spark, place) is None:
+            folder, totals = versions.new_version(place), Observation()
+            amounts = [f(c).cast("double").alias(n) for f, c, n in ((F.min, smallest, "smallest"), (F.max, largest, "largest"))]
+            write_csv(table().observe(totals, F.count(F.lit(1)).alias("num_rows"), *amounts), folder)
+            versions.set_current(spark, place, json.dumps({"folder": posixpath.basename(folder), **totals.get}))
+        return posixpath.join(place, json.loads(versions.get_current(spark, place))["folder"])
+
+    t1_dir = store("T1", lambda: purchases.high_value_purchases(landed.read_purchase_lines(purchase_lines)), "TransTotal", "TransTotal")
+    store("T2", lambda: purchases.purchase_stats(read_t1(spark, t1_dir)), "MinTotal", "MaxTotal")
+    spend = "TotalAmountSpent"
+    store("T3", lambda: purchases.customer_spend(read_t1(spark, t1_dir), landed.read_customer_lines(customer_lines)), spend, spend)
+    versions.set_current(spark, root, run)
+    records = {name: json.loads(versions.get_current(spark, posixpath.join(root, run, name))) for name in REPORT_SCHEMAS}
+    rows = [(name, r.get("num_rows", 0), r.get("smallest"), r.get("largest")) for name, r in records.items()]
+    return spark.createDataFrame(rows, "report string, num_rows bigint, smallest double, largest double")
+
+
+def stored_reports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """T1, T2 and T3 of the last finished run of :func:`purchase_reports`."""
+    run = versions.current_folder(spark, root)
+    folders = {name: posixpath.join(run, name) for name in REPORT_SCHEMAS}
+    current = {name: json.loads(versions.get_current(spark, place))["folder"] for name, place in folders.items()}
+    return {name: read_csv(spark, posixpath.join(folders[name], current[name]), ddl) for name, ddl in REPORT_SCHEMAS.items()}
+
+
+def new_contacts_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the point files, quarantine malformed lines, and count the contacts that became known per UTC day."""
+    landed_day = F.date_from_unix_date(F.floor(F.unix_micros("landed_at") / 86_400_000_000).cast("int"))
+    points = _points(spark, data_dir).select("kind", "id", "x", "y", landed_day.alias("day"))
+    people, infected = (points.where(F.col("kind") == kind).drop("kind") for kind in ("people", "infected"))
+    return contact_days.new_contacts_by_day(people, infected)
 
 
 def purchase_tables(
@@ -239,8 +331,8 @@ def export_people_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_purchases_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the purchases table as CSV with a header and read it back typed."""
     out = new_dir(spark, "purchases-csv")
-    write_csv(load_table(spark, data_dir, "purchases"), out, header=True)
-    return csv_io.read_purchases_csv(spark, out)
+    write_csv(load_table(spark, data_dir, "purchases"), out, header=True, null="\\N")
+    return read_csv(spark, out, PURCHASES_DDL, null="\\N")
 
 
 def purchases_csv_header_as_data(spark: SparkSession, data_dir: str) -> DataFrame:

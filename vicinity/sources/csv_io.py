@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vicinity.sources.tables import CUSTOMERS_DDL, PEOPLE_DDL, PEOPLE_STATUS_DDL, PURCHASES_DDL
 
+# Only a line feed ends a stored line; a carriage return inside text is text.
+LINE_END = "\n"
 # Stored timestamps keep their microseconds (Spark's CSV default keeps milliseconds).
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -33,9 +35,22 @@ def read_customers_csv(spark: SparkSession, path: str, *, header: bool = True) -
     return spark.read.csv(path, schema=CUSTOMERS_DDL, header=header, mode="PERMISSIVE")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, *, header: bool = True) -> DataFrame:
-    """Read a stored result back with its declared schema."""
-    return spark.read.csv(path, schema=schema, header=header, mode="FAILFAST", timestampFormat=TIMESTAMP_FORMAT)
+def read_csv(spark: SparkSession, path: str, schema: str, *, header: bool = True, null: str = "") -> DataFrame:
+    """Read a stored result back with its declared schema.
+
+    ``null`` is what :func:`write_csv` wrote for NULL. With another text than the default, empty text and
+    line feeds inside text come back too; each part file is then read by one task.
+    """
+    return spark.read.csv(
+        path,
+        schema=schema,
+        header=header,
+        mode="FAILFAST",
+        timestampFormat=TIMESTAMP_FORMAT,
+        lineSep=LINE_END,
+        nullValue=null,
+        multiLine=null != "",
+    )
 
 
 def write_csv(
@@ -45,6 +60,7 @@ def write_csv(
     header: bool = True,
     mode: str = "errorifexists",
     single_file: bool = False,
+    null: str = "",
 ) -> None:
     """Write ``df`` as CSV part files under ``path``.
 
@@ -54,4 +70,4 @@ def write_csv(
     out = df.coalesce(1) if single_file else df
     # The writer's defaults would trim text.
     options = {"header": header, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    out.write.mode(mode).options(**options, timestampFormat=TIMESTAMP_FORMAT).csv(path)
+    out.write.mode(mode).options(**options, timestampFormat=TIMESTAMP_FORMAT, lineSep=LINE_END, nullValue=null).csv(path)

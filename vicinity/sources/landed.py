@@ -44,21 +44,33 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
     A short list of files is sent to the scan, so that no text is shuffled. A
     longer one is joined in a way that can split a very large file over tasks.
     """
-    firsts = lines.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
-    if fits_broadcast(firsts):
-        return lines.join(F.broadcast(firsts), ["source_file", "landed_at"], "left_semi")
-    return splittable_join(lines, firsts, ["source_file", "landed_at"], "left_semi")
+    return of_deliveries(lines, lines.groupBy("source_file").agg(F.min("landed_at").alias("landed_at")))
 
 
-def clean_lines(lines: DataFrame, *, once: bool = True) -> DataFrame:
+def of_deliveries(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Lines of the given deliveries ``(source_file, landed_at)``."""
+    if fits_broadcast(deliveries):
+        return lines.join(F.broadcast(deliveries), ["source_file", "landed_at"], "left_semi")
+    return splittable_join(lines, deliveries, ["source_file", "landed_at"], "left_semi")
+
+
+def clean_lines(lines: DataFrame, *, once: bool = True, keep_empty: bool = False) -> DataFrame:
     """Lines of each file once (when ``once``), carriage return dropped, empty
-    lines skipped, with their comma-split ``fields``."""
+    lines skipped (unless ``keep_empty``), with their comma-split ``fields``."""
     src = first_deliveries(lines) if once else lines
     text = strip_line_end(F.col("line"))
-    return (
-        src.select("source_file", "line_no", "landed_at", text.alias("line"))
-        .where(F.col("line") != "")
-        .withColumn("fields", split_fields(F.col("line")))
+    cleaned = src.select("source_file", "line_no", "landed_at", text.alias("line"))
+    return (cleaned if keep_empty else cleaned.where(F.col("line") != "")).withColumn("fields", split_fields(F.col("line")))
+
+
+def _file_report(lines: DataFrame, data: Column, rejected: Column, *more: Column) -> DataFrame:
+    """One row per file, also for files of empty lines."""
+    data = data & (F.col("line") != "")
+    return lines.groupBy("source_file").agg(
+        *more,
+        F.count(F.when(data, F.lit(1))).alias("data_lines"),
+        F.count(F.when(data & rejected, F.lit(1))).alias("rejected_lines"),
+        F.min("landed_at").alias("first_landed_at"),
     )
 
 
@@ -112,7 +124,8 @@ def sorted_point_lines(lines: DataFrame, *, once: bool = True) -> DataFrame:
     """Every non-empty point line once, either parsed or set aside.
 
     Columns ``kind, id, x, y, status`` are filled for well-formed lines and
-    ``source_file, line_no, line`` for the others; ``good`` tells which. One
+    ``source_file, line_no, line`` for the others; ``good`` tells which, and
+    ``landed_at`` when the file first landed. One
     pass over the text serves both the loaded rows and the quarantine.
     """
     checked = _point_checks(clean_lines(lines, once=once))
@@ -123,6 +136,7 @@ def sorted_point_lines(lines: DataFrame, *, once: bool = True) -> DataFrame:
         F.when(~good, F.col("source_file")).alias("source_file"),
         F.when(~good, F.col("line_no")).alias("line_no"),
         F.when(~good, F.col("line")).alias("line"),
+        "landed_at",
         good.alias("good"),
     )
 
@@ -130,13 +144,8 @@ def sorted_point_lines(lines: DataFrame, *, once: bool = True) -> DataFrame:
 def point_file_report(lines: DataFrame) -> DataFrame:
     """Per distinct point file: its kind, non-empty lines, quarantined lines
     and first landing."""
-    checked = _point_checks(clean_lines(lines))
-    return checked.groupBy("source_file").agg(
-        F.first("kind").alias("kind"),
-        F.count(F.lit(1)).alias("data_lines"),
-        F.count(F.when(~F.col("_ok"), F.lit(1))).alias("rejected_lines"),
-        F.min("landed_at").alias("first_landed_at"),
-    )
+    checked = _point_checks(clean_lines(lines, keep_empty=True))
+    return _file_report(checked, F.lit(True), ~F.col("_ok"), F.first("kind").alias("kind"))
 
 
 def point_line_rejects(lines: DataFrame) -> DataFrame:
@@ -145,7 +154,8 @@ def point_line_rejects(lines: DataFrame) -> DataFrame:
 
 
 SORTED_POINTS_DDL = (
-    "kind STRING, id BIGINT, x INT, y INT, status STRING, source_file STRING, line_no BIGINT, line STRING, good BOOLEAN"
+    "kind STRING, id BIGINT, x INT, y INT, status STRING, source_file STRING, line_no BIGINT, line STRING, "
+    "landed_at TIMESTAMP, good BOOLEAN"
 )
 
 
@@ -169,7 +179,8 @@ def _data_lines(lines: DataFrame, header: bool, once: bool = True) -> DataFrame:
     return df.where(F.col("line_no") > 1) if header else df
 
 
-def parse_purchases(df: DataFrame) -> DataFrame:
+def parse_purchases(df: DataFrame, *keep: str) -> DataFrame:
+    """Typed purchases from lines with ``fields``, and the columns to ``keep``."""
     f = F.col("fields")
     return df.select(
         parse_integer(field(f, 0), "bigint").alias("TransID"),
@@ -177,6 +188,7 @@ def parse_purchases(df: DataFrame) -> DataFrame:
         parse_decimal(field(f, 2), "float").alias("TransTotal"),
         parse_integer(field(f, 3), "int").alias("TransNumItems"),
         empty_to_null(field(f, 4)).alias("TransDesc"),
+        *keep,
     )
 
 
@@ -211,13 +223,7 @@ def purchase_line_rejects(lines: DataFrame) -> DataFrame:
 
 def purchase_file_report(lines: DataFrame) -> DataFrame:
     """Per distinct purchase file: data lines, rejected lines, first landing."""
-    df = clean_lines(lines)
-    data = F.col("line_no") > 1
-    return df.groupBy("source_file").agg(
-        F.count(F.when(data, F.lit(1))).alias("data_lines"),
-        F.count(F.when(data & _purchase_reject(F.col("fields")), F.lit(1))).alias("rejected_lines"),
-        F.min("landed_at").alias("first_landed_at"),
-    )
+    return _file_report(clean_lines(lines, keep_empty=True), F.col("line_no") > 1, _purchase_reject(F.col("fields")))
 
 
 def parse_customers(df: DataFrame) -> DataFrame:
@@ -257,13 +263,7 @@ def customer_line_rejects(lines: DataFrame) -> DataFrame:
 
 def customer_file_report(lines: DataFrame) -> DataFrame:
     """Per distinct customer file: data lines, rejected lines, first landing."""
-    df = clean_lines(lines)
-    data = F.col("line_no") > 1
-    return df.groupBy("source_file").agg(
-        F.count(F.when(data, F.lit(1))).alias("data_lines"),
-        F.count(F.when(data & _customer_reject(F.col("fields")), F.lit(1))).alias("rejected_lines"),
-        F.min("landed_at").alias("first_landed_at"),
-    )
+    return _file_report(clean_lines(lines, keep_empty=True), F.col("line_no") > 1, _customer_reject(F.col("fields")))
 
 
 # -- deliveries ------------------------------------------------------------------

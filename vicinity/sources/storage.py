@@ -44,20 +44,21 @@ def stable_dir(spark: SparkSession, label: str) -> str:
     return posixpath.join(shared_dir(spark), "vicinity", label)
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     return bool(fs.exists(jpath))
 
 
 def child_paths(spark: SparkSession, path: str) -> list[str]:
     """Paths of the entries of a folder; none if it does not exist."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     entries = fs.listStatus(jpath) if fs.exists(jpath) else []
     return [posixpath.join(path, entry.getPath().getName()) for entry in entries]
 
