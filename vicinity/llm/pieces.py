@@ -32,7 +32,9 @@ from vicinity.llm.batches import add_columns
 SPACE = "▁"
 UNIGRAM = 1
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
-CACHED_WORDS = 1_000_000
+#: A worker holds the ids of this many words, and as many pairs of neighbours: about 60 MB.
+CACHED = 150_000
+LONGEST_CACHED = 100
 #: How far below the lowest piece score the library puts an unknown character.
 UNKNOWN_PENALTY = 10.0
 
@@ -129,6 +131,8 @@ class PieceModel:
     def _fit(self, left: int, right: int) -> bool:
         known = self.fits.get((left, right))
         if known is None:
+            if len(self.fits) >= CACHED:
+                self.fits.clear()
             a, b = self.pieces[left], self.pieces[right]
             known = self.fits[left, right] = self._merged(a + b) == [a, b]
         return known
@@ -195,9 +199,11 @@ class PieceModel:
         for word in self._words.findall(text):
             ids = seen.get(word)
             if ids is None:
-                if len(seen) >= CACHED_WORDS:
+                if len(seen) >= CACHED:
                     seen.clear()
-                ids = seen[word] = self._encode_part(word)
+                ids = self._encode_part(word)
+                if len(word) <= LONGEST_CACHED:
+                    seen[word] = ids
             out += ids
         return out
 
@@ -229,8 +235,11 @@ def _shared(model: PieceModel) -> PieceModel:
     return _MODELS.setdefault(model.content, model)
 
 
-def encode(documents: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
-    """``documents`` with ``token_ids`` and ``n_tokens`` of each whole text."""
+def encode(documents: DataFrame, model: PieceModel, text: str = "text", *, decoded: bool = False) -> DataFrame:
+    """``documents`` with ``token_ids`` and ``n_tokens`` of each whole text.
+
+    With ``decoded``, also the text that the ids spell, decoded by the same worker.
+    """
 
     def compute(texts: list[str | None]) -> dict[str, object]:
         held = _shared(model)
@@ -240,9 +249,10 @@ def encode(documents: DataFrame, model: PieceModel, text: str = "text") -> DataF
             offsets[i + 1] = offsets[i] + len(found)
             ids.append(found)
         flat = pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32))
-        return {"token_ids": pa.ListArray.from_arrays(pa.array(offsets), flat), "n_tokens": np.diff(offsets)}
+        found = {"token_ids": pa.ListArray.from_arrays(pa.array(offsets), flat), "n_tokens": np.diff(offsets)}
+        return found | ({"decoded": pa.array([held.decode(part.tolist()) for part in ids], pa.string())} if decoded else {})
 
-    return add_columns(documents, text, "token_ids array<int>, n_tokens int", compute)
+    return add_columns(documents, text, "token_ids array<int>, n_tokens int" + ", decoded string" * decoded, compute)
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:

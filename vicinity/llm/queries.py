@@ -51,7 +51,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What reading the pages back from their WARC archives gives."""
-    return warc.archive_pages(load_table(spark, data_dir, "pages"))
+    pages = warc.archive_pages(load_table(spark, data_dir, "pages"))
+    return pages.select(*[c for c in pages.columns if c != "url"], "url")
 
 
 def piece_model() -> pieces.PieceModel:
@@ -63,7 +64,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to exactly its text."""
     model = piece_model()
     documents = load_table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = pieces.decode(pieces.encode(documents, model), model)
+    decoded = pieces.encode(documents, model, decoded=True)
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return decoded.select("doc_id", "n_tokens", "token_ids", same.alias("round_trip"))
 

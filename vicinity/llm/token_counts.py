@@ -1,12 +1,12 @@
 """Token counts of whole texts without producing token ids.
 
 A byte-pair tokenizer splits a text into pre-tokens and cuts each pre-token
-into pieces on its own. So each distinct pre-token is cut once for the whole
-corpus; a document's count is the sum of piece counts over its pre-token
-frequencies.
+into pieces on its own. So every text is split once, and its pre-token frequencies are
+stored. Each distinct pre-token is cut once for the whole corpus. A document's count is
+the sum of piece counts over its pre-token frequencies.
 
 The piece counts of the ``COMMON`` most frequent pre-tokens, a bounded table,
-are given to every task; frequencies of all others are joined to their piece
+are sent to every task; only frequencies of the others are shuffled to their piece
 counts. The tokenizer file must hold a regular-expression splitter that keeps
 only what it matches. Its special strings count as one token each.
 
@@ -21,15 +21,17 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vicinity.llm.batches import runs
 from vicinity.operators.joins import splittable_join
-from vicinity.sources.storage import new_dir
+from vicinity.sources.storage import stored
 
 COMMON = 400_000
 
@@ -84,28 +86,38 @@ class PreTokenizer:
         return [len(e.ids) for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
 
 
-def piece_table(documents: DataFrame, splitter: PreTokenizer) -> DataFrame:
-    """``(word, pieces, n)``: every distinct pre-token of the documents, its
-    number of pieces and its frequency, stored in the shared folder."""
+def frequency_table(documents: DataFrame, splitter: PreTokenizer) -> DataFrame:
+    """``(doc_id, n_bytes, special, words)`` of ``(doc_id, text)``: each text's size, number of
+    special strings and pre-tokens ``(word, n)`` with their frequency, stored in the shared folder."""
+    fields = "doc_id bigint, n_bytes bigint, special bigint, words array<struct<word:string,n:int>>"
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            total: Counter = Counter()
-            for text in batch.column(0).to_pylist():
-                total.update(splitter.frequencies(text)[0])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(total.keys(), pa.string()), pa.array(total.values(), pa.int64())], names=["word", "n"]
-            )
+        for batch in (part for whole in batches for part in runs(whole, 1)):
+            special, offsets, words, counts = [], [0], [], []
+            for text in batch.column(1).to_pylist():
+                found, tokens = splitter.frequencies(text)
+                special.append(tokens)
+                words += found.keys()
+                counts += found.values()
+                offsets.append(len(words))
+            pairs = pa.StructArray.from_arrays([pa.array(words, pa.string()), pa.array(counts, pa.int32())], names=["word", "n"])
+            sizes = pc.binary_length(batch.column(1)).fill_null(0).cast(pa.int64())
+            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pairs)
+            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, pa.array(special, pa.int64()), lists], names=["doc_id", "n_bytes", "special", "words"])
+
+    return stored(documents.mapInArrow(split, fields), "token-frequencies")
+
+
+def piece_table(frequencies: DataFrame, splitter: PreTokenizer) -> DataFrame:
+    """``(word, n, pieces)``: every distinct pre-token, its frequency and its number of pieces, stored in the shared folder."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pieces = splitter.piece_counts(batch.column("word").to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(pieces, pa.int32())], names=["word", "n", "pieces"])
 
-    words = documents.select("text").mapInArrow(split, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    path = new_dir(documents.sparkSession, "token-pieces")
-    words.mapInArrow(cut, "word string, n bigint, pieces int").write.parquet(path)
-    return documents.sparkSession.read.parquet(path)
+    words = frequencies.select(F.inline("words")).groupBy("word").agg(F.sum("n").alias("n"))
+    return stored(words.mapInArrow(cut, "word string, n bigint, pieces int"), "token-pieces")
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str, limit: int = 2048, common: int = COMMON) -> DataFrame:
@@ -113,44 +125,26 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, limit: int = 2048, c
     with open(tokenizer_file, encoding="utf-8") as file:
         splitter = PreTokenizer(file.read())
     documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null")
-    table = piece_table(documents, splitter)
-    frequent = table.orderBy(F.desc("n"), "word").limit(common).select("word", "pieces").toArrow()
-    known = dict(zip(frequent.column("word").to_pylist(), frequent.column("pieces").to_pylist(), strict=True))
-    shared = documents.sparkSession.sparkContext.broadcast(known)
-    schema = "doc_id bigint, n_bytes bigint, tokens bigint, word string"
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row with the document's size and common tokens, and one row for each other pre-token."""
-        pieces = shared.value
-        for batch in batches:
-            rows: tuple[list, list, list, list] = ([], [], [], [])
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                found, tokens = splitter.frequencies(text)
-                for word, n in found.items():
-                    if word in pieces:
-                        tokens += n * pieces[word]
-                    else:
-                        for column, value in zip(rows, (doc, None, n, word), strict=True):
-                            column.append(value)
-                size = len((text or "").encode("utf-8", "surrogatepass"))
-                for column, value in zip(rows, (doc, size, tokens, None), strict=True):
-                    column.append(value)
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(rows, types, strict=True)], names=["doc_id", "n_bytes", "tokens", "word"]
-            )
-
-    # Read twice below: once for the rows of documents, once for those of rare pre-tokens.
-    path = new_dir(documents.sparkSession, "token-frequencies")
-    documents.mapInArrow(count, schema).write.parquet(path)
-    counted = documents.sparkSession.read.parquet(path)
-    rare = splittable_join(counted.where("word is not null").select("doc_id", "tokens", "word"), table.select("word", "pieces"), ["word"])
-    sums = counted.where("word is null").select("doc_id", "n_bytes", "tokens").unionByName(
-        rare.select("doc_id", F.lit(None).cast("bigint").alias("n_bytes"), (F.col("tokens") * F.col("pieces")).alias("tokens"))
-    )
+    frequencies = frequency_table(documents, splitter)
+    table = piece_table(frequencies, splitter)
+    frequent = table.orderBy(F.desc("n"), "word").limit(common).select("word", "pieces")
+
+    # One row per document for all its common pre-tokens, and one for each other pre-token.
+    found = frequencies.select("doc_id", F.inline("words")).join(F.broadcast(frequent), "word", "left")
+    rare = F.when(F.col("pieces").isNull(), F.col("word")).alias("word")
+    sums = stored(found.groupBy("doc_id", rare).agg(F.sum(F.col("n") * F.coalesce("pieces", F.lit(1))).alias("tokens")), "token-sums")
+    others = splittable_join(sums.where("word is not null"), table.select("word", "pieces"), ["word"])
+    size = F.lit(None).cast("bigint").alias("n_bytes")
+    parts = [
+        frequencies.select("doc_id", "n_bytes", F.col("special").alias("tokens")),
+        sums.where("word is null").select("doc_id", size, "tokens"),
+        others.select("doc_id", size, (F.col("tokens") * F.col("pieces")).alias("tokens")),
+    ]
+    # A repeated row adds its tokens and one more size, so the quotient stays the same.
     total = F.sum("tokens") / F.count("n_bytes")
     return (
-        sums.groupBy("doc_id")
+        reduce(DataFrame.unionByName, parts)
+        .groupBy("doc_id")
         .agg(F.max("n_bytes").alias("n_bytes"), total.cast("bigint").alias("n_tokens"))
         .withColumn("over_limit", F.col("n_tokens") > limit)
     )
