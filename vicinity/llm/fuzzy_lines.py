@@ -25,7 +25,7 @@ from vicinity.llm.ngram_join import choose_bands, verified_links
 from vicinity.llm.words import SIMILAR, mix
 from vicinity.operators.graph import connected_components
 from vicinity.operators.joins import splittable_join
-from vicinity.sources.storage import checkpointed
+from vicinity.sources.storage import checkpointed, stored
 
 SHINGLE_CHARS = 8
 RECALL = 0.995
@@ -87,26 +87,26 @@ def candidate_groups(lines: DataFrame, bands: int, rows: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, first = np.unique(batch.column("id").to_numpy(), return_index=True)
-            keys = band_keys(batch.column("line").take(pa.array(first)).to_pylist(), bands, rows)
-            offsets = pa.array(np.arange(len(ids) + 1, dtype=np.int32) * bands)
+            keys = band_keys(batch.column("line").to_pylist(), bands, rows)
+            offsets = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * bands)
             lists = pa.ListArray.from_arrays(offsets, pa.array(keys.ravel().view(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(ids), lists], names=["id", "keys"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), lists], names=["id", "keys"])
 
-    signed = checkpointed(lines.select("id", "line").mapInArrow(run, "id bigint, keys array<bigint>"))
-    # Most keys occur once. They are found without their ids, so that only shared keys travel with them.
-    shared = signed.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = splittable_join(signed.select("id", F.explode("keys").alias("key")), _short(shared.select("key")), ["key"])
-    members = checkpointed(members)
-    hubs = members.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").drop("last")
-    links = splittable_join(members, _short(hubs), ["key"]).where("id <> hub")
-    return connected_components(links.select(F.col("hub").alias("a"), F.col("id").alias("b")))
+    signed = stored(lines.select("id", "line").mapInArrow(run, "id bigint, keys array<bigint>"), "line-bands")
+    keys = signed.select("id", F.explode("keys").alias("key"))
+    hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").drop("last")
+    links = splittable_join(keys, hubs, ["key"]).where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b"))
+    return connected_components(links.distinct())
 
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILAR) -> DataFrame:
-    """``(a, b)`` ids of different lines that chains of similar shingle sets connect; their components are whole."""
-    groups = candidate_groups(lines, *choose_bands(similarity, RECALL, MAX_HASHES))
-    candidates = lines.select("id", "line").join(_short(groups.select("id")), "id").dropDuplicates(["id"])
+    """``(a, b)`` ids of different lines that chains of similar shingle sets connect; their components are whole.
+
+    Equal lines are dropped first, so that each line is signed and compared once.
+    """
+    different = stored(lines.select("id", "line").distinct(), "different-lines")
+    groups = candidate_groups(different, *choose_bands(similarity, RECALL, MAX_HASHES))
+    candidates = different.join(_short(groups.select("id")), "id")
     texts = candidates.select(F.col("id").alias("doc_id"), F.col("line").alias("text"))
     return verified_links(texts, groups, similarity, character_runs).select(F.col("root").alias("a"), F.col("id").alias("b"))
 
@@ -127,13 +127,16 @@ def without_repeated_lines(documents: DataFrame, similarity: float = SIMILAR) ->
     """``documents`` with repeated lines cut from ``text``, and the column
     ``lines_removed``; other columns and the number of rows are unchanged."""
     places = checkpointed(repeated_lines(documents, similarity))
-    surplus = places.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line_no").alias("line_nos"))
+    surplus = places.groupBy("doc_id").agg(F.collect_set("line_no").alias("line_nos"))
     if places.count() <= BROADCAST_ROWS:
         surplus = F.broadcast(surplus)
-    joined = documents.join(surplus, documents["doc_id"].cast("bigint") == F.col("_doc"), "left")
-    lines = F.split("text", "\n")
+    # The document travels as one column, so none of its columns can clash with those added here.
+    whole = documents.select(F.struct("*").alias("document"), F.col("doc_id").cast("bigint").alias("doc_id"))
+    joined = whole.join(surplus, "doc_id", "left")
+    text = F.col("document").getField("text")
+    lines = F.split(text, "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "line_nos")
     shorter = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
-    changed = {"text": F.when(F.col("line_nos").isNull(), F.col("text")).otherwise(shorter)}
-    columns = [changed.get(c, documents[c]).alias(c) for c in documents.columns if c != "lines_removed"]
+    changed = {"text": F.when(F.col("line_nos").isNull(), text).otherwise(shorter)}
+    columns = [changed.get(c, F.col("document").getField(c)).alias(c) for c in documents.columns if c.lower() != "lines_removed"]
     return joined.select(*columns, F.coalesce(F.size("line_nos"), F.lit(0)).alias("lines_removed"))

@@ -225,5 +225,5 @@ def one_per_class(documents: DataFrame, similarity: float = SIMILAR) -> DataFram
 
     Documents without words or without an id stay.
     """
-    surplus = near_duplicates(documents, similarity).where("doc_id <> class_id").select(F.col("doc_id").alias("_surplus"))
-    return documents.join(surplus, F.col("doc_id") == F.col("_surplus"), "left_anti")
+    surplus = near_duplicates(documents, similarity).where("doc_id <> class_id").select("doc_id")
+    return documents.join(surplus, documents["doc_id"] == surplus["doc_id"], "left_anti")
