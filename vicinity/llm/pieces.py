@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -32,8 +33,10 @@ from vicinity.llm.batches import add_columns
 SPACE = "▁"
 UNIGRAM = 1
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
-#: A worker holds the ids of this many words, and as many pairs of neighbours: about 60 MB.
+#: A worker holds the ids of this many words, about 40 MB.
 CACHED = 150_000
+#: A worker remembers up to this many pairs of neighbours in a table of 16 MB; a new pair may take an old one's place.
+PAIRS = 1 << 21
 LONGEST_CACHED = 100
 #: How far below the lowest piece score the library puts an unknown character.
 UNKNOWN_PENALTY = 10.0
@@ -101,7 +104,7 @@ class PieceModel:
         self.bytes = {int(p[3:5], 16): i for i, p in enumerate(self.pieces) if self.kinds[i] == BYTE}
         self.ids = {p: i for i, p in enumerate(self.pieces) if self.kinds[i] == NORMAL}
         self.seen: dict[str, list[int]] = {}
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits = array("q", bytes(8 * PAIRS))
 
     @cached_property
     def automaton(self) -> ahocorasick.Automaton:
@@ -128,14 +131,15 @@ class PieceModel:
             at = min(options)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-    def _fit(self, left: int, right: int) -> bool:
-        known = self.fits.get((left, right))
-        if known is None:
-            if len(self.fits) >= CACHED:
-                self.fits.clear()
+    def _fit(self, left: int, right: int) -> int:
+        """1 if merging the text of two pieces gives these two pieces, else 0."""
+        pair = (left << 32 | right) + 1 << 1
+        place = (left * 40_503 + right) % PAIRS
+        known = self.fits[place]
+        if known & -2 != pair:
             a, b = self.pieces[left], self.pieces[right]
-            known = self.fits[left, right] = self._merged(a + b) == [a, b]
-        return known
+            known = self.fits[place] = pair | (self._merged(a + b) == [a, b])
+        return known & 1
 
     def _segment(self, word: str) -> list[int]:
         """Piece ids of a part of a text; -1 for each character that is no piece."""
@@ -155,14 +159,11 @@ class PieceModel:
                     if score > best[end]:
                         best[end], last[end], begin[end] = score, i, end - length
         else:
-            fits = self.fits
             for end, (length, i) in self.automaton.iter(word):
                 start = end + 1 - length
-                before = last[start]
                 # Merging never joins across a character that is no piece.
-                if before < 0 or (fits[before, i] if (before, i) in fits else self._fit(before, i)):
-                    if last[end + 1] < 0:
-                        last[end + 1], begin[end + 1] = i, start
+                if last[end + 1] < 0 and (last[start] < 0 or self._fit(last[start], i)):
+                    last[end + 1], begin[end + 1] = i, start
         out, at = [], size
         while at > 0:
             out.append(last[at])
