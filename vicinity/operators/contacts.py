@@ -21,12 +21,10 @@ cost does not depend on how crowded a spot is or how often a row is copied.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vicinity.functions.geometry import cell_of
+from vicinity.functions.geometry import cell_of, radius_squared, squared_distance
 from vicinity.operators.joins import splittable_join
 from vicinity.operators.spatial import (
     BROADCAST_MAX_ROWS,
@@ -34,10 +32,11 @@ from vicinity.operators.spatial import (
     collapse_copies,
     count_near,
     distance_join,
+    fits_broadcast,
     position_weights,
     same_id_near,
 )
-from vicinity.sources.storage import checkpointed
+from vicinity.sources.storage import checkpointed, stored
 
 RADIUS = 6
 INFECTED_FLAG = "yes"
@@ -151,7 +150,8 @@ def infected_contact_matches(people_status: DataFrame, radius: float = RADIUS) -
     """Each infected row with each row near it that has another id; an infected
     row without any gets one row with a NULL ``person_id``."""
     infected = infected_people(people_status)
-    pairs = _pairs(people_status, infected, radius)
+    # Stored, because both the matches and the rows without any follow from the same distance join.
+    pairs = stored(_pairs(people_status, infected, radius), "contact-matches")
     matched = pairs.select("infected_id", "person_id")
     matched_keys = pairs.select(F.col("infected_id").alias("id"), F.col("rx").alias("x"), F.col("ry").alias("y"))
     unmatched = _per_row(infected, matched_keys.distinct(), "left_anti").select(
@@ -265,9 +265,26 @@ def contact_density_by_cell(
 def contact_density_by_radius(
     people: DataFrame, infected: DataFrame, radii: tuple[int, ...] = (6, 10, 15), cell: int = 100
 ) -> DataFrame:
-    """:func:`contact_density_by_cell` for several radii, one row per cell and radius."""
-    counts = [
-        contact_density_by_cell(people, infected, radius, cell).select("cell_x", "cell_y", F.lit(radius).alias("radius"), "num_pairs")
-        for radius in radii
-    ]
-    return reduce(DataFrame.unionByName, counts)
+    """:func:`contact_density_by_cell` for several radii, one row per cell and radius.
+
+    One join at the largest radius counts pairs per ring, the smallest radius that
+    covers them; a radius has the pairs of all rings up to it. Pairs with a person's own id are subtracted.
+    """
+    reach = max(radii)
+    spots = position_weights(infected).select(F.col("x").alias("rx"), F.col("y").alias("ry"), F.col("w").alias("k"))
+    near = distance_join(people.select("x", "y"), spots, reach, broadcast_max_rows=BROADCAST_MAX_ROWS).select("x", "y", DIST2, "k")
+    cases = infected.select("id", F.col("x").alias("rx"), F.col("y").alias("ry"))
+    rows = people.select("id", "x", "y")
+    same = rows.join(F.broadcast(cases), "id") if fits_broadcast(cases) else splittable_join(rows, cases, ["id"])
+    apart = squared_distance(F.col("x"), F.col("y"), F.col("rx"), F.col("ry")).alias(DIST2)
+    own = same.select("x", "y", apart, F.lit(-1).cast("bigint").alias("k")).where(F.col(DIST2) <= radius_squared(reach))
+    ring = F.coalesce(*[F.when(F.col(DIST2) <= radius_squared(r), r) for r in sorted(radii)])
+    places = [cell_of(F.col(a), cell).cast("int").alias(f"cell_{a}") for a in "xy"]
+    rings = near.unionByName(own).groupBy(*places, ring.alias("ring")).agg(F.sum("k").alias("k"))
+    covered = F.filter(F.array(*map(F.lit, radii)), lambda r: r >= F.col("ring"))
+    return (
+        rings.select("cell_x", "cell_y", F.explode(covered).alias("radius"), "k")
+        .groupBy("cell_x", "cell_y", "radius")
+        .agg(F.sum("k").cast("bigint").alias("num_pairs"))
+        .where(F.col("num_pairs") > 0)
+    )
