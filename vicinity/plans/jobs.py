@@ -336,8 +336,14 @@ def export_purchases_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchases_csv_header_as_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store purchases as one CSV file with a header, then read it as if it had
-    none: the header line comes back as a row of NULL numbers."""
-    out = new_dir(spark, "purchases-csv-one-file")
-    write_csv(load_table(spark, data_dir, "purchases"), out, header=True, single_file=True)
-    return csv_io.read_purchases_csv(spark, out, header=False)
+    """Store purchases as CSV with one header line for all part files, then read them as if
+    there was none: the header comes back as a row of NULL numbers.
+
+    The header is a file of its own, so that the rows are written and read in parallel.
+    """
+    out = new_dir(spark, "purchases-csv-one-header")
+    table = load_table(spark, data_dir, "purchases")
+    parts = {"header": spark.createDataFrame([table.columns]), "rows": table}
+    for name, part in parts.items():
+        write_csv(part, posixpath.join(out, name), header=False)
+    return csv_io.read_purchases_csv(spark, [posixpath.join(out, name) for name in parts], header=False)

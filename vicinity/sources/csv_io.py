@@ -25,7 +25,7 @@ def read_points_csv(spark: SparkSession, path: str, *, with_status: bool = False
     return spark.read.csv(path, schema=schema, header=False, mode="FAILFAST", enforceSchema=True)
 
 
-def read_purchases_csv(spark: SparkSession, path: str, *, header: bool = True) -> DataFrame:
+def read_purchases_csv(spark: SparkSession, path: str | list[str], *, header: bool = True) -> DataFrame:
     """Purchase rows; with ``header=False`` a header line is read as a data row of NULL numbers."""
     return spark.read.csv(path, schema=PURCHASES_DDL, header=header, mode="PERMISSIVE")
 
