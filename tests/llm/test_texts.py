@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -195,6 +196,31 @@ def test_words_of_mixed_texts_get_their_own_language():
     assert model.shares([None, "", "12 ½"]).sum() == 0
 
 
+@pytest.mark.parametrize("block", [2, 3, 512])
+def test_word_chances_equal_listing_all_paths(monkeypatch, block):
+    monkeypatch.setattr(word_languages, "BLOCK", block)
+    random_values = np.random.default_rng(6)
+    model = word_languages.WordLanguages(list("abc"), random_values.normal(size=(word_languages.BUCKETS, 3)), random_values.normal(size=(3, 3)))
+    texts = [["kala", "x", "monu", "kala", "reti", "so", "x"], [], ["x"], ["so", "reti", "monu"]]
+    chances, counts = model.word_chances(texts)
+    for words, found in zip(texts, np.split(chances, np.cumsum(counts)[:-1]), strict=True):
+        scores = word_languages.word_scores(model.weights, *word_languages.features(words))
+        expected = np.zeros((len(words), 3))
+        for path in itertools.product(range(3), repeat=len(words)):
+            moves = sum(model.moves[a, b] for a, b in itertools.pairwise(path))
+            expected[np.arange(len(words)), path] += np.exp(moves + sum(scores[i, x] for i, x in enumerate(path)))
+        assert np.allclose(found, expected / expected.sum(axis=1, keepdims=True))
+
+
+def test_every_letter_of_a_long_word_counts():
+    word = "ab" * 40
+    table, counts = word_languages.features([word, word[:39] + "x" + word[40:], "", "é"])
+    parts = np.split(table, np.cumsum(counts)[:-1])
+    assert counts.tolist() == [81 + 80 + 3, 81 + 80 + 3, 1 + 3, 2 + 1 + 3]
+    assert len(set(parts[1].tolist()) - set(parts[0].tolist())) >= 6
+    assert np.array_equal(word_languages.features(["é"])[0], parts[3])
+
+
 def test_severity_follows_the_marked_words(spark):
     rng = random.Random(9)
     texts = [" ".join(sentence(rng, 40) + ["vile"] * (i % 4 == 0) + ["foul"] * (i % 8 == 0)) for i in range(300)]

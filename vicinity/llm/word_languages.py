@@ -7,10 +7,13 @@ the language changes between neighbours. The forward-backward algorithm turns
 both into the chance of each language at each word. A text's language is the
 one with the largest share of its words.
 
-Words are runs of letters, upper and lower case alike. Chains have ``CHAIN``
-words, so that all chains of a batch are worked through side by side. Of a word
-of more than ``WORD_CHARS`` letters, the middle is left out. Texts that are
-null or have no letter get the language ``und`` and score 0.
+Words are runs of letters, upper and lower case alike, and count whole. A text
+is one chain from its first word to its last. The texts of a batch are worked
+through side by side; a text of more than ``BLOCK`` words is cut into blocks, and
+the product of the steps inside each block carries the exact state across the cuts.
+
+Texts that are null or have no letter get the language ``und`` and score 0.
+Every row is labelled by its own text, so repeated rows get equal labels.
 """
 
 from __future__ import annotations
@@ -25,66 +28,120 @@ from pyspark.sql import functions as F
 
 from vicinity.llm.batches import add_columns
 
-CHAIN = 64
-WORD_CHARS = 24
+BLOCK = 512
+TRAINING_CHAIN = 64
 BUCKETS = 1 << 18
 TEXTS_PER_LANGUAGE = 100
 UNKNOWN = "und"
 CHUNK_CHARS = 2_000_000
 CACHED_WORDS = 1_000_000
+_ODD = 0x9E3779B97F4A7C15
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def features(words: list[str]) -> np.ndarray:
-    """Feature buckets of each word, one row per word; bucket 0 means none."""
-    short = [w if len(w) <= WORD_CHARS else w[: WORD_CHARS // 2] + w[-(WORD_CHARS // 2) :] for w in words]
-    codes = np.array(short, dtype=f"U{WORD_CHARS}").view(np.uint32).reshape(len(words), WORD_CHARS).astype(np.uint64)
-    lengths = (codes > 0).sum(axis=1)
-    rows = np.arange(len(words))
+def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The feature buckets of all words one after the other, and the number of each word's features."""
     # A mark before and after the word makes n-grams at its ends differ from those inside.
-    marked = np.zeros((len(words), WORD_CHARS + 2), dtype=np.uint64)
-    marked[:, 0] = 1
-    marked[:, 1:-1] = codes
-    marked[rows, lengths + 1] = 2
+    codes = np.frombuffer("".join(f"\x01{w}\x02" for w in words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    sizes = np.array([len(w) + 2 for w in words], dtype=np.int64)
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    owner = np.repeat(np.arange(len(words)), sizes)
 
     def bucket(parts: list[np.ndarray], kind: int) -> np.ndarray:
         value = np.full(parts[0].shape, kind, dtype=np.uint64)
         for part in parts:
-            value = (value ^ part) * np.uint64(0x9E3779B97F4A7C15)
+            value = (value ^ part) * np.uint64(_ODD)
             value ^= value >> np.uint64(29)
-        return (value % np.uint64(BUCKETS - 1) + np.uint64(1)).astype(np.int32)
-
-    pairs = bucket([marked[:, :-1], marked[:, 1:]], 3) * (marked[:, 1:] > 0)
-    triples = bucket([marked[:, :-2], marked[:, 1:-1], marked[:, 2:]], 4) * (marked[:, 2:] > 0)
-    start = bucket([marked[:, i] for i in range(1, 5)], 5)
-    last = [marked[rows, np.maximum(lengths - i, 0)] for i in range(4)]
-    ending = bucket(last, 6)
-    lexicon = bucket([marked[:, i] for i in range(marked.shape[1])], 7)
-    return np.column_stack((pairs, triples, start, ending, lexicon)).astype(np.int32)
-
-
-def word_scores(weights: np.ndarray, table: np.ndarray) -> np.ndarray:
+        return (value % np.uint64(BUCKETS)).astype(np.int32)
+
+    def run(first: np.ndarray, size: int, step: int = 1) -> list[np.ndarray]:
+        """The ``size`` characters from ``first`` on, zero beyond the word."""
+        at = [first + i * step for i in range(size)]
+        word = owner[first]
+        return [np.where((a >= starts[word]) & (a < ends[word]), codes[np.clip(a, 0, len(codes) - 1)], 0) for a in at]
+
+    places = np.arange(len(codes))
+    left = ends[owner] - places
+    whole = np.add.reduceat(codes * np.cumprod(np.full(sizes.max(initial=1), _ODD, np.uint64))[places - starts[owner]], starts) if words else codes
+    kinds = [
+        (owner[left > 1], bucket(run(places[left > 1], 2), 3)),
+        (owner[left > 2], bucket(run(places[left > 2], 3), 4)),
+        (np.arange(len(words)), bucket(run(starts + 1, 4), 5)),
+        (np.arange(len(words)), bucket(run(ends - 2, 4, -1), 6)),
+        (np.arange(len(words)), bucket([whole], 7)),
+    ]
+    word = np.concatenate([k[0] for k in kinds])
+    order = np.argsort(word, kind="stable")
+    return np.concatenate([k[1] for k in kinds])[order], np.bincount(word, minlength=len(words))
+
+
+def word_scores(weights: np.ndarray, table: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Summed feature weights of each word, per language."""
-    return np.concatenate([weights[part].sum(axis=1) for part in np.array_split(table, len(table) // 8192 + 1)])
+    if not len(counts):
+        return np.zeros((0, weights.shape[1]))
+    starts = np.cumsum(counts) - counts
+    return np.column_stack([np.add.reduceat(column[table], starts) for column in np.ascontiguousarray(weights.T)])
 
 
-def chain_starts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where chains start in the flat word array, and their lengths, for texts of ``counts`` words."""
-    chains = -(-counts // CHAIN)
+def chain_starts(counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where chains of at most ``size`` words start in the flat word array, and their lengths, for texts of ``counts`` words."""
+    chains = -(-counts // size)
     first = np.repeat(np.cumsum(counts) - counts, chains)
     order = np.arange(chains.sum()) - np.repeat(np.cumsum(chains) - chains, chains)
-    starts = first + order * CHAIN
-    return starts, np.minimum(np.repeat(np.cumsum(counts), chains) - starts, CHAIN)
-
-
-def forward_backward(scores: np.ndarray, moves: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
-    """Chances of each language at each word, and expected moves between languages summed over all neighbours."""
+    starts = first + order * size
+    return starts, np.minimum(np.repeat(np.cumsum(counts), chains) - starts, size)
+
+
+def borders(scores: np.ndarray, moves: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """What texts of ``counts`` words know before and after each block of ``size`` words.
+
+    The first array holds, per block, the chances that the words before it give to
+    the languages of its first word; the second what the words after it say about its last word.
+    """
+    starts, lengths = chain_starts(counts, size)
+    blocks = -(-counts // size)
+    before, after = np.ones((2, len(starts), len(moves)))
+    many = np.flatnonzero(np.repeat(blocks > 1, blocks))
+    if not len(many):
+        return before, after
+    step = np.exp(moves - moves.max())
+    product = np.zeros((len(many), len(moves), len(moves)))
+    for t in range(size):
+        live = np.flatnonzero(lengths[many] > t)
+        at = starts[many[live]] + t
+        emit = np.exp(scores[at] - scores[at].max(axis=1, keepdims=True))[:, None, :]
+        grown = (product[live] @ step if t else np.eye(len(moves))) * emit
+        product[live] = grown / grown.max(axis=(1, 2), keepdims=True)
+    through = dict(zip(many.tolist(), product, strict=True))
+    last = np.cumsum(blocks)
+    for first, end in zip((last - blocks)[blocks > 1].tolist(), last[blocks > 1].tolist(), strict=True):
+        for i in range(first + 1, end):
+            state = before[i - 1] @ through[i - 1] @ step
+            before[i] = state / state.sum()
+        for i in range(end - 2, first - 1, -1):
+            state = step @ (through[i + 1] @ after[i + 1])
+            after[i] = state / state.sum()
+    return before, after
+
+
+def forward_backward(
+    scores: np.ndarray, moves: np.ndarray, starts: np.ndarray, lengths: np.ndarray, before: np.ndarray | None = None, after: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Chances of each language at each word, and expected moves between languages summed over all neighbours in a chain.
+
+    ``before`` and ``after`` hold what is known from outside about the first and last word of each chain.
+    """
     order = np.argsort(-lengths, kind="stable")
+    forward = np.exp(scores - scores.max(axis=1, keepdims=True))
+    emit, backward = forward.copy(), np.ones_like(forward)
+    if before is not None:
+        forward[starts] *= before
+    if after is not None:
+        backward[starts + lengths - 1] = after
     starts, lengths = starts[order], lengths[order]
     active = np.searchsorted(-lengths, -np.arange(1, int(lengths.max(initial=0)) + 1), side="right")
-    emit = np.exp(scores - scores.max(axis=1, keepdims=True))
     step = np.exp(moves - moves.max())
-    forward, backward = emit.copy(), np.ones_like(emit)
     for t, n in enumerate(active):
         at = starts[:n] + t
         if t:
@@ -120,7 +177,7 @@ class WordLanguages:
         new = [w for w in dict.fromkeys(words) if w not in self._index]
         if new:
             self._index.update(zip(new, range(len(self._index), len(self._index) + len(new)), strict=True))
-            self._scores.append(word_scores(self.weights, features(new)))
+            self._scores.append(word_scores(self.weights, *features(new)))
             self._scores[:] = [np.concatenate(self._scores)]
         return self._scores[0][np.fromiter(map(self._index.__getitem__, words), np.int64, len(words))] if words else np.zeros((0, len(self.languages)))
 
@@ -128,7 +185,8 @@ class WordLanguages:
         """Chances of each language at each word of all texts, and the number of words per text."""
         counts = np.array([len(t) for t in texts], dtype=np.int64)
         scores = self._lookup([w for t in texts for w in t])
-        return forward_backward(scores, self.moves, *chain_starts(counts))[0], counts
+        outside = borders(scores, self.moves, counts, BLOCK)
+        return forward_backward(scores, self.moves, *chain_starts(counts, BLOCK), *outside)[0], counts
 
     def shares(self, texts: list[str | None]) -> np.ndarray:
         """Per text, the share of its words in each language; zeros without words."""
@@ -163,7 +221,7 @@ def _mixed(texts: list[list[str]], labels: list[int], seed: int) -> tuple[list[s
     for words, label in zip(texts, labels, strict=True):
         at = 0
         while at < len(words):
-            size = int(random.integers(8, CHAIN + 1))
+            size = int(random.integers(8, TRAINING_CHAIN + 1))
             runs.append((words[at : at + size], label))
             at += size
     order = random.permutation(len(runs))
@@ -180,10 +238,9 @@ def train(texts: list[list[str]], labels: list[str], steps: int = 40, l2: float
         return model
     distinct = {w: i for i, w in enumerate(dict.fromkeys(words))}
     at = np.fromiter(map(distinct.__getitem__, words), np.int64, len(words))
-    table = features(list(distinct))
+    table, counts = features(list(distinct))
     used, column = np.unique(table, return_inverse=True)
-    column = column.reshape(table.shape)
-    starts, lengths = chain_starts(np.array([len(words)]))
+    starts, lengths = chain_starts(np.array([len(words)]), TRAINING_CHAIN)
     inside = np.ones(len(words), dtype=bool)
     inside[starts] = False
     inside = np.flatnonzero(inside)
@@ -193,14 +250,13 @@ def train(texts: list[list[str]], labels: list[str], steps: int = 40, l2: float
     means = [np.zeros_like(t) for t in theta]
     squares = [np.zeros_like(t) for t in theta]
     for step in range(1, steps + 1):
-        chances, expected = forward_backward(word_scores(theta[0], column)[at], theta[1], starts, lengths)
+        chances, expected = forward_backward(word_scores(theta[0], column, counts)[at], theta[1], starts, lengths)
         chances[np.arange(len(words)), truth] -= 1
         slopes = []
         for j in range(len(languages)):
             per_word = np.bincount(at, weights=chances[:, j], minlength=len(distinct))
-            slopes.append(np.bincount(column.ravel(), weights=np.repeat(per_word, table.shape[1]), minlength=len(used)))
+            slopes.append(np.bincount(column, weights=np.repeat(per_word, counts), minlength=len(used)))
         gradients = [np.column_stack(slopes) / len(words), (expected - seen_moves) / len(words)]
-        gradients[0][used == 0] = 0
         for t, g, m, s in zip(theta, gradients, means, squares, strict=True):
             g = g + l2 * t
             m += 0.1 * (g - m)
