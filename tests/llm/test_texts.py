@@ -147,7 +147,13 @@ def test_repeated_strings_match_brute_force(spark, crowded):
     for data in raw:
         for i in range(len(data) - 199):
             counts[data[i : i + 200]] = counts.get(data[i : i + 200], 0) + 1
-    found = {r.doc_id: r for r in suffix_index.without_repeats(spark.createDataFrame(rows_of(texts), SCHEMA), crowded).collect()}
+    # Rows that repeat an id are no second place for their text, and the smaller text counts.
+    repeated = [*rows_of(texts)[5:15], (8, "~" + shared, "x"), (None, shared, "x")]
+    documents = spark.createDataFrame(rows_of(texts) + repeated, SCHEMA)
+    rows = suffix_index.without_repeats(documents, crowded).collect()
+    found = {r.doc_id: r for r in rows}
+    assert len(rows) == len(texts)
+    assert suffix_index.without_repeats(documents.limit(0), crowded).count() == 0
     for doc, data in enumerate(raw):
         hit = bytearray(len(data))
         for i in range(len(data) - 199):

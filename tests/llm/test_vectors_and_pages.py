@@ -26,6 +26,9 @@ def test_top_k_matches_all_pairs(spark):
         expected += [(query, rank + 1, int(i), int(scores[i])) for rank, i in enumerate(best)]
     found = mtree.top_k(table, F.col("vec_id") % 50 == 0).collect()
     assert sorted(map(tuple, found)) == expected
+    huge = spark.createDataFrame([(9000, [1e20] * 6)], table.schema)
+    repeated = table.union(table.where("vec_id < 100")).union(huge)
+    assert sorted(map(tuple, mtree.top_k(repeated, F.col("vec_id") % 50 == 0).collect())) == expected
     assert mtree.top_k(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vicinity.sources.storage import checkpointed
 
 #: Rows are taken in runs of about this many bytes of text, however many rows Spark sends at once.
 RUN_BYTES = 2_000_000
@@ -65,3 +66,16 @@ def keep_rows(docs: DataFrame, text: str, test: Callable[[list[str | None]], obj
             yield batch.filter(pa.array(test(batch.column(at).to_pylist()), pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
+
+
+def one_row_per_id(table: DataFrame, key: str, value: str) -> DataFrame:
+    """``table`` of the columns ``key`` and ``value``; of rows that repeat a key, the one with the smallest value.
+
+    Only repeated rows are shuffled by their key, since most tables have none.
+    A null value is taken only if there is no other.
+    """
+    repeated = checkpointed(table.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key))
+    if repeated.isEmpty():
+        return table
+    once = table.join(repeated, key, "left_anti").select(key, value)
+    return once.unionByName(table.join(repeated, key, "left_semi").groupBy(key).agg(F.min(value).alias(value)))

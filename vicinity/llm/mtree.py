@@ -11,8 +11,9 @@ a leaf keeps vectors and their distances to its routing vector. Queries take
 pages best first. By the triangle inequality the stored distances rule out
 children and vectors whose own distance is then never computed.
 
-Vectors that are null, empty or hold a null or non-finite value take no part.
-Only vectors of equal length are compared. Of equal vectors, only the
+Vectors that are null, empty or hold a null or non-finite value take no part,
+nor do those so large that a score might not be exact (components of 2^15 and
+more for 64 of them). Of rows that repeat a ``vec_id``, one counts. Only vectors of equal length are compared. Of equal vectors, only the
 ``k + 1`` smallest ids can be among a query's best, and only these are indexed.
 """
 
@@ -29,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vicinity.llm.batches import one_row_per_id
 from vicinity.sources.storage import checkpointed
 
 PAGE = 128
@@ -119,10 +121,12 @@ def scaled(vectors: DataFrame, scale: int) -> DataFrame:
     """``(vec_id, v)`` with each component as ``floor(scale * x)``, for usable vectors."""
     value = F.col("embedding").cast("array<double>")
     usable = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return (
-        vectors.where(F.col("vec_id").isNotNull() & (F.size(value) > 0) & usable)
-        .select(F.col("vec_id").cast("bigint").alias("vec_id"), F.transform(value, lambda x: F.floor(x * scale).cast("double")).alias("v"))
+    # Sums of products stay whole numbers below 2^53, which doubles hold exactly.
+    largest = F.sqrt(F.lit(2.0**52) / F.size(value)) / scale - 1
+    ready = vectors.where(F.col("vec_id").isNotNull() & (F.size(value) > 0) & usable & F.forall(value, lambda x: F.abs(x) <= largest)).select(
+        F.col("vec_id").cast("bigint").alias("vec_id"), F.transform(value, lambda x: F.floor(x * scale).cast("double")).alias("v")
     )
+    return one_row_per_id(ready, "vec_id", "v")
 
 
 def index(vectors: DataFrame, k: int) -> DataFrame:

@@ -15,8 +15,9 @@ ordered by their first eight bytes and then by a 64-bit fingerprint of the first
 than ``CROWDED`` different stretches would outgrow a task; their suffixes are
 counted in a distributed aggregation by the same keys.
 
-Texts count as UTF-8 bytes, null as empty. ``doc_id`` names a document: rows
-that repeat one are taken for copies and give one row; rows without one are left out.
+Texts count as UTF-8 bytes, null as empty. ``doc_id`` names a document: of rows
+that repeat one, that with the smallest text counts, and the others neither repeat
+anything nor give a row. Rows without a ``doc_id`` are left out.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vicinity.llm.batches import one_row_per_id
 from vicinity.llm.words import mix
 from vicinity.operators.joins import splittable_join
 from vicinity.sources.storage import new_dir
@@ -257,7 +259,8 @@ def repeated_runs(documents: DataFrame, crowded: int = CROWDED) -> DataFrame:
 def without_repeats(documents: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept)``: each document's bytes
     without those that a repeated string covers, and how much was cut."""
-    documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null")
+    named = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null")
+    documents = one_row_per_id(named, "doc_id", "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
