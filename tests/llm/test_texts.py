@@ -227,14 +227,30 @@ def test_every_letter_of_a_long_word_counts():
     assert np.array_equal(word_languages.features(["é"])[0], parts[3])
 
 
+def test_words_can_speak_for_a_clean_text():
+    """Feature 0 marks toxic texts unless feature 1 is there too; the others say nothing."""
+    rng = np.random.default_rng(4)
+    present = rng.random((600, 40)) < 0.4
+    toxic = present[:, 0] & ~present[:, 1]
+    owner, feature = np.nonzero(present)
+    weights, thresholds = severity.fit_ordinal(owner, feature, toxic[:, None].astype(float), 40)
+    assert weights[0] > 2 and weights[1] < -2 and np.abs(weights[2:]).max() < 1
+    assert (((present @ weights) > thresholds[0]) == toxic).all()
+
+
 def test_severity_follows_the_marked_words(spark):
     rng = random.Random(9)
     texts = [" ".join(sentence(rng, 40) + ["vile"] * (i % 4 == 0) + ["foul"] * (i % 8 == 0)) for i in range(300)]
     documents = spark.createDataFrame(rows_of(texts), SCHEMA)
-    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)] + [(None, 1), (201, None)], "doc_id bigint, flag int")
+    labels = spark.createDataFrame([(i, (i % 4 == 0) + (i % 8 == 0)) for i in range(200)] + [(None, 1), (201, None)], "doc_id bigint, flag int")
     model = severity.fit(documents, labels)
+    assert model.grades.tolist() == [1, 2] and len(model.thresholds) == 2
     scored = {r.doc_id: r for r in severity.score(documents, model).collect()}
     assert all(scored[i].toxic == (i % 4 == 0) for i in range(200, 300))
+    assert all(scored[i].severity == (i % 4 == 0) + (i % 8 == 0) for i in range(200, 300))
+    two_grades = severity.fit(documents, labels.selectExpr("doc_id", "least(flag, 1) as flag"))
+    assert len(two_grades.thresholds) == 1
+    assert [r.toxic for r in severity.score(documents, two_grades).orderBy("doc_id").collect()] == [i % 4 == 0 for i in range(300)]
     assert scored[208].expected_severity > scored[204].expected_severity > scored[201].expected_severity
     assert severity.score(spark.createDataFrame(rows_of(ODD), SCHEMA), model).where("toxic").count() == 0
     assert severity.fit(documents, labels.limit(0)).chances(texts[:1])[0, 0] < 0.01
