@@ -76,6 +76,20 @@ def test_contact_stream_restart_and_redelivery(spark, scratch):
     ]
 
 
+def test_backlog_of_small_files_is_one_batch(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    store = BatchStore(spark, os.path.join(scratch, "store"))
+    # Made-up purchase files; the first one lands twice.
+    header = "TransID,CustID,TransTotal,TransNumItems,TransDesc"
+    for when, name in enumerate(["a", "b", "a", "c", "d"]):
+        _land(spark, landing, f"purchases/{name}.csv", [header, f"{ord(name)},1,700.5,2,x"], when)
+    stream = landed_line_stream(spark, {"purchases": landing})
+    handler = jobs.high_value_purchases_handler(store)
+    run_landing_job(stream, store, handler, checkpoint=os.path.join(scratch, "checkpoint"), available_now=True).awaitTermination()
+    assert sorted(r.TransID for r in jobs.high_value_purchases_result(store).collect()) == [97, 98, 99, 100]
+    assert list(store.committed("t1")) == [0]
+
+
 def test_batch_store_skips_committed_batches(spark, scratch):
     store = BatchStore(spark, os.path.join(scratch, "store"))
     df = spark.createDataFrame([(1,)], "v INT")

@@ -29,6 +29,8 @@ from vicinity.operators.joins import splittable_join
 from vicinity.sources.tables import LINES_DDL
 
 FILES_DDL = "source_file STRING, landed_at TIMESTAMP"
+#: A micro-batch takes about this many bytes of files from each feed.
+BATCH_BYTES = 128 * 1024 * 1024
 
 
 class BatchStore:
@@ -94,12 +96,18 @@ class BatchStore:
         return reader.parquet(*[batches[b] for b in chosen]).select(*columns)
 
 
-def landed_line_stream(spark: SparkSession, feeds: dict[str, str], files_per_trigger: int = 1) -> DataFrame:
+def landed_line_stream(spark: SparkSession, feeds: dict[str, str], files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of landed line files; ``feeds`` maps a feed name to
-    its landing folder, and each line carries its feed name in ``feed``."""
+    its landing folder, and each line carries its feed name in ``feed``.
+
+    A micro-batch takes files, oldest first, up to ``BATCH_BYTES`` of each feed, so the
+    number of batches follows the volume of a backlog, not the number of its files.
+    ``files_per_trigger`` limits their number instead.
+    """
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
     streams = [
         spark.readStream.schema(LINES_DDL)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option(*limit)
         .option("maxFileAge", "365000d")
         .parquet(folder)
         .withColumn("feed", F.lit(name))
