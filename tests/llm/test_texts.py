@@ -10,11 +10,13 @@ import itertools
 import os
 import random
 import re
+import string
 
 import numpy as np
 import pytest
 
 from vicinity.llm import containment, fuzzy_lines, ngram_join, pieces, severity, suffix_index, token_counts, word_languages
+from vicinity.sources.storage import shared_dir
 
 SCHEMA = "doc_id bigint, text string, lang string"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ru", "te", "so") for b in ("n", "rel", "st", "ba", "dor", "vi", "pex", "")]
@@ -121,6 +123,19 @@ def test_similar_lines_are_kept_once(spark):
     assert fuzzy_lines.without_repeated_lines(documents.limit(0)).count() == 0
 
 
+def test_texts_are_not_stored_to_find_similar_lines(spark):
+    def stored_bytes() -> int:
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+
+    folder = shared_dir(spark).removeprefix("file:")
+    rng = random.Random(4)
+    texts = ["\n".join("".join(rng.choices(string.ascii_letters + " ", k=2000)) for _ in range(10)) for _ in range(20)]
+    before = stored_bytes()
+    found = fuzzy_lines.without_repeated_lines(spark.createDataFrame(rows_of([*texts, texts[0]]), SCHEMA)).collect()
+    assert {r.doc_id: r.lines_removed for r in found if r.lines_removed} == {len(texts): 10}
+    assert stored_bytes() - before < sum(map(len, texts)) / 4
+
+
 def test_variants_of_a_very_common_line_go_however_many_there_are(spark, monkeypatch):
     """Each variant is similar to the common line only, not to the other variants."""
     monkeypatch.setattr(ngram_join, "BLOCK_MEMBERS", 40)
