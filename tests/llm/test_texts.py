@@ -136,6 +136,14 @@ def test_texts_are_not_stored_to_find_similar_lines(spark):
     assert stored_bytes() - before < sum(map(len, texts)) / 4
 
 
+def test_documents_stay_in_place_when_many_lines_are_cut(spark):
+    texts = ["\n".join(["again and again"] * 1_000_100), "another line"]
+    cut = fuzzy_lines.without_repeated_lines(spark.createDataFrame(rows_of(texts), SCHEMA))
+    assert {r.doc_id: (r.text, r.lines_removed) for r in cut.collect()} == {0: ("again and again", 1_000_099), 1: ("another line", 0)}
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_variants_of_a_very_common_line_go_however_many_there_are(spark, monkeypatch):
     """Each variant is similar to the common line only, not to the other variants."""
     monkeypatch.setattr(ngram_join, "BLOCK_MEMBERS", 40)
