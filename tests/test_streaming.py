@@ -8,7 +8,7 @@ import os
 from vicinity.operators import contacts
 from vicinity.sources import landed
 from vicinity.streaming import jobs
-from vicinity.streaming.landing import BatchStore, landed_line_stream, run_landing_job
+from vicinity.streaming.landing import BatchStore, accept_first_deliveries, landed_line_stream, run_landing_job
 
 LINES_DDL = "source_file STRING, line_no BIGINT, line STRING, landed_at TIMESTAMP"
 
@@ -90,6 +90,20 @@ def test_backlog_of_small_files_is_one_batch(spark, scratch):
     assert list(store.committed("t1")) == [0]
 
 
+def test_lines_are_not_shuffled_to_pick_first_deliveries(spark, scratch):
+    times = [dt.datetime(2026, 3, day) for day in (1, 2)]
+    batch = spark.createDataFrame([("a.csv", 1, "made up for this test", t) for t in times], LINES_DDL)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, -1)
+    try:
+        accepted = accept_first_deliveries(BatchStore(spark, os.path.join(scratch, "store")), batch, 0)
+        assert [r.landed_at for r in accepted.collect()] == times[:1]
+        assert "SortMergeJoin" not in accepted._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_batch_store_skips_committed_batches(spark, scratch):
     store = BatchStore(spark, os.path.join(scratch, "store"))
     df = spark.createDataFrame([(1,)], "v INT")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vicinity.operators.joins import splittable_join
+from vicinity.sources.landed import of_deliveries
 from vicinity.sources.tables import LINES_DDL
 
 FILES_DDL = "source_file STRING, landed_at TIMESTAMP"
@@ -132,7 +132,7 @@ def accept_first_deliveries(store: BatchStore, batch: DataFrame, batch_id: int)
     fresh = deliveries.join(earlier.select("source_file"), "source_file", "left_anti")
     store.write(fresh, "files", batch_id)
     accepted = store.read("files", FILES_DDL, before=batch_id + 1)
-    return splittable_join(batch, accepted, ["source_file", "landed_at"], "left_semi")
+    return of_deliveries(batch, accepted)
 
 
 def run_landing_job(
