@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -35,3 +36,15 @@ def test_grid_join_matches_brute_force(spark, left, right, radius, min_d2):
             if d2 <= r2 and (min_d2 is None or d2 >= min_d2):
                 expected[(lid, rid, d2)] += 1
     assert got == expected
+
+
+@pytest.mark.parametrize(("bound", "joined"), [(40, "BuildRight"), (39, "BuildLeft"), (9, "SortMergeJoin")])
+def test_only_counted_sides_are_broadcast(spark, bound, joined):
+    # Made-up points: 10 on the left, 40 on the right, both far below Spark's own limit for broadcasts.
+    left = spark.range(10).selectExpr("id", "int(id * 5) x", "0 y")
+    right = spark.range(40).selectExpr("id rid", "int(id) rx", "3 ry")
+    pairs = distance_join(left, right, 6, broadcast_max_rows=bound)
+    got = sorted((r.id, r.rid, r.dist2) for r in pairs.collect())
+    assert got == [(i, j, (5 * i - j) ** 2 + 9) for i in range(10) for j in range(40) if (5 * i - j) ** 2 + 9 <= 36]
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert joined in plan and ("BroadcastHashJoin" in plan) == (bound > 9)

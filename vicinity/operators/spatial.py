@@ -20,8 +20,10 @@ Two shapes are offered:
   holds at most ``side^2`` distinct positions, so the join input per key is
   then bounded however crowded the points are.
 
-A grid join can count its right side first and broadcast it below a fixed
-bound (:data:`BROADCAST_MAX_ROWS`), so that the left side is not shuffled.
+A grid join can count its sides first and broadcast a small one below a fixed
+bound (:data:`BROADCAST_MAX_ROWS`), so that the other is not shuffled. Larger sides
+are never broadcast: Spark's own estimate starts from the size of compressed files
+and does not know of the nine copies.
 """
 
 from __future__ import annotations
@@ -78,23 +80,28 @@ def distance_join(
     example, different ids) and ``min_dist2`` a lower bound on ``dist2`` (1
     excludes pairs on the same spot).
 
-    With ``broadcast_max_rows`` the right side is counted first (the count
-    stops early) and broadcast when it has at most that many rows, so the
-    left side is never shuffled; above the bound both sides are shuffled by
-    cell and adaptive execution may split crowded cells.
+    With ``broadcast_max_rows`` the right side is counted first and broadcast
+    when it has at most that many rows, so the left side is never shuffled. Above
+    the bound the same is tried with the sides swapped. If both are larger, both are
+    shuffled by cell and adaptive execution may split crowded cells.
     """
     lx, ly = left_xy
     rx, ry = right_xy
     side = cell_side(radius)
     r2 = radius_squared(radius)
 
-    lhs = _with_cell(
-        left.where(F.col(lx).isNotNull() & F.col(ly).isNotNull()), lx, ly, side, "_lcx", "_lcy"
-    )
+    located_left = left.where(F.col(lx).isNotNull() & F.col(ly).isNotNull())
     located_right = right.where(F.col(rx).isNotNull() & F.col(ry).isNotNull())
-    rhs = _expand_to_neighbour_cells(_with_cell(located_right, rx, ry, side, "_rcx", "_rcy"), "_rcx", "_rcy")
-    if broadcast_max_rows is not None and fits_broadcast(located_right, broadcast_max_rows):
-        rhs = F.broadcast(rhs)
+    lhs = _with_cell(located_left, lx, ly, side, "_lcx", "_lcy")
+    rhs = _with_cell(located_right, rx, ry, side, "_rcx", "_rcy")
+    if broadcast_max_rows is None:
+        rhs = _expand_to_neighbour_cells(rhs, "_rcx", "_rcy")
+    elif fits_broadcast(located_right, broadcast_max_rows):
+        rhs = F.broadcast(_expand_to_neighbour_cells(rhs, "_rcx", "_rcy"))
+    elif fits_broadcast(located_left, broadcast_max_rows):
+        lhs = F.broadcast(_expand_to_neighbour_cells(lhs, "_lcx", "_lcy"))
+    else:
+        rhs = _expand_to_neighbour_cells(rhs, "_rcx", "_rcy").hint("merge")
     d2 = squared_distance(F.col(lx), F.col(ly), F.col(rx), F.col(ry))
     cond = (F.col("_lcx") == F.col("_rcx")) & (F.col("_lcy") == F.col("_rcy")) & (d2 <= r2)
     if min_dist2 is not None:
