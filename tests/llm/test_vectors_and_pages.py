@@ -32,6 +32,53 @@ def test_top_k_matches_all_pairs(spark):
     assert mtree.top_k(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def tree_of(vectors):
+    """An M-tree over whole-number vectors whose ids are their places, with its routing vector and common length."""
+    norms = (vectors**2).sum(axis=1)
+    lifted = np.column_stack((vectors, np.sqrt(norms.max() - norms)))
+    return mtree.build(lifted, np.arange(len(vectors)), lifted[0]), lifted[0], float(np.sqrt(norms.max()))
+
+
+def test_queries_that_go_through_a_tree_together_get_their_own_best():
+    rng = np.random.default_rng(5)
+    vectors = rng.integers(-4, 5, size=(3000, 4)).astype(float)  # many equal scores
+    vectors[::5] = 0.0
+    tree, router, length = tree_of(vectors)
+    own = np.arange(0, 3000, 7)
+    scores, ids = mtree.search(tree, router, vectors[own], own, 5, length)
+    for query, found_scores, found_ids in zip(own, scores, ids, strict=True):
+        products = vectors @ vectors[query]
+        best = [i for i in np.lexsort((np.arange(3000), -products)) if i != query][:5]
+        assert (found_ids.tolist(), found_scores.tolist()) == (best, products[best].tolist())
+
+
+def test_far_pages_are_never_compared():
+    class Counted(np.ndarray):
+        """Vectors that count how often they are taken for a comparison."""
+
+        taken = 0
+
+        def __getitem__(self, key):
+            Counted.taken += 1
+            return np.asarray(super().__getitem__(key))
+
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(40, 16))
+    centres *= 4000 / np.linalg.norm(centres, axis=1)[:, None]
+    vectors = np.floor(np.repeat(centres, 100, axis=0) + rng.normal(size=(4000, 16)))
+    tree, router, length = tree_of(vectors)
+    leaves, pages = [], [tree]
+    while pages:
+        page = pages.pop()
+        pages += page.children or []
+        if page.children is None:
+            page.vectors = page.vectors.view(Counted)
+            leaves.append(page)
+    own = np.arange(100)  # all of one cluster
+    mtree.search(tree, router, vectors[own], own, 5, length)
+    assert 0 < Counted.taken < len(leaves) / 4
+
+
 def test_archives_hold_every_page(spark, scratch):
     large, other = "é" * 600, "y" * 1000
     pages = [(1, "http://a", large), (2, None, large), (3, "http://c\r\nx: y", other), (4, "d", "small"), (5, "e", "small"), (6, "f", None), (7, "g", large)]

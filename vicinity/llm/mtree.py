nearest_vectors: take queries through the M-trees in groups

Symptom: half of the CPU time of a vector search went into Python, in the stage that searches the trees.
Evidence: each query walked each tree on its own, with several small numpy calls for every page it reached; on 51,282 vectors that stage took 20 s of task time.
Fix: up to 1,024 queries go through a tree together, nearest pages first, and one matrix product compares a page with all queries that reach it. The stored distances rule out pages and vectors as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 195 -> 170 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6002 -> 564 s, shuffle 0.33 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 384 -> 20 s, peak JVM execution memory of a task 69 -> 103 MB; with hot keys, at 0.6 GB of input CPU 258 -> 160 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -7,9 +7,11 @@ nearest vectors by Euclidean distance are those with the largest inner product.
 Vectors are dealt into shards of bounded size. A shard's M-tree is made of
 pages: an inner page keeps, for each child, a routing vector, the radius that
 covers the child's vectors and its distance to the page's own routing vector;
-a leaf keeps vectors and their distances to its routing vector. Queries take
-pages best first. By the triangle inequality the stored distances rule out
-children and vectors whose own distance is then never computed.
+a leaf keeps vectors and their distances to its routing vector. Queries go
+through a tree in groups, each to its nearest pages first, so one matrix product
+compares a page with all queries that reach it. By the triangle inequality the
+stored distances rule out children and vectors whose own distance is then never
+computed.
 
 Vectors that are null, empty or hold a null or non-finite value take no part,
 nor do those so large that a score might not be exact (components of 2^15 and
@@ -19,8 +21,6 @@ more for 64 of them). Of rows that repeat a ``vec_id``, one counts. Only vectors
 
 from __future__ import annotations
 
-import heapq
-import math
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -37,6 +37,8 @@ PAGE = 128
 FANOUT = 16
 SHARD = 16_384
 QUERY_VALUES = 1_000_000
+#: So many queries go through a tree together, which bounds the products held at once.
+GROUP = 1_024
 
 
 @dataclass
@@ -80,41 +82,62 @@ def build(vectors: np.ndarray, ids: np.ndarray, router: np.ndarray) -> Page:
     )
 
 
-def search(root: Page, router: np.ndarray, query: np.ndarray, own_id: int, k: int, length: float) -> list[tuple[int, int]]:
-    """The ``k`` best ``(score, id)`` of a tree, ties to the smaller id.
+def search(
+    root: Page, router: np.ndarray, queries: np.ndarray, own_ids: np.ndarray, k: int, length: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The scores and ids of the ``k`` best of a tree, one row per query, ties to the smaller id.
 
-    ``length`` is the common length of the indexed vectors.
+    Where a tree has fewer than ``k`` other vectors, scores of minus infinity
+    fill the row. ``length`` is the common length of the indexed vectors.
     """
-    point = np.append(query, 0.0)
-    around = float(query @ query) + length**2
-    slack = 1e-6 * (1.0 + math.sqrt(around))
-    best: list[tuple[float, int]] = []  # worst first
-    reach = math.inf
-    tie = 0
-    queue = [(0.0, tie, root, float(_distances(router[None], point)[0]))]
-    while queue and queue[0][0] <= reach:
-        _, _, page, to_router = heapq.heappop(queue)
+    around = (queries**2).sum(axis=1) + length**2
+    slack = 1e-6 * (1.0 + np.sqrt(around))
+    scores = np.full((len(queries), k), -np.inf)
+    ids = np.zeros((len(queries), k), dtype=np.int64)
+    reach = np.full(len(queries), np.inf)
+
+    def products(some: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        return queries[some] @ vectors[:, :-1].T
+
+    def to_distances(some: np.ndarray, product: np.ndarray) -> np.ndarray:
+        return np.sqrt(np.maximum(around[some, None] - 2 * product, 0.0))
+
+    def visit(page: Page, some: np.ndarray, to_router: np.ndarray) -> None:
+        apart = np.abs(page.to_parent - to_router[:, None])
         if page.children is None:
-            close = np.flatnonzero(np.abs(page.to_parent - to_router) <= reach)
-            scores = page.vectors[close, :-1] @ query
-            enough = scores >= best[0][0] if len(best) == k else np.ones(len(scores), dtype=bool)
-            for i in np.flatnonzero(enough):
-                entry = (float(scores[i]), -int(page.ids[close[i]]))
-                if -entry[1] == own_id:
-                    continue
-                if len(best) < k:
-                    heapq.heappush(best, entry)
-                elif entry > best[0]:
-                    heapq.heapreplace(best, entry)
-            if len(best) == k:
-                reach = math.sqrt(max(around - 2 * best[0][0], 0.0)) + slack
-            continue
-        likely = np.flatnonzero(np.abs(page.to_parent - to_router) - page.radii <= reach)
-        for i, d in zip(likely, _distances(page.vectors[likely], point), strict=True):
-            if d - page.radii[i] <= reach:
-                tie += 1
-                heapq.heappush(queue, (max(d - float(page.radii[i]), 0.0), tie, page.children[i], float(d)))
-    return [(int(score), -negative) for score, negative in sorted(best, reverse=True)]
+            close = np.flatnonzero((apart <= reach[some, None]).any(axis=0))
+            if len(close):
+                merge(some, products(some, page.vectors[close]), page.ids[close])
+            return
+        likely = np.flatnonzero((apart - page.radii <= reach[some, None]).any(axis=0))
+        if not len(likely):
+            return
+        distances = to_distances(some, products(some, page.vectors[likely]))
+        least = distances - page.radii[likely]
+        nearest = least.argmin(axis=1)
+        # Each query takes its nearest child first, so that its reach is short for the others.
+        for first in (True, False):
+            for i, child in enumerate(likely):
+                go = np.flatnonzero(((nearest == i) == first) & (least[:, i] <= reach[some]))
+                if len(go):
+                    visit(page.children[child], some[go], distances[go, i])
+
+    def merge(some: np.ndarray, found: np.ndarray, found_ids: np.ndarray) -> None:
+        better = np.flatnonzero(found.max(axis=1) >= scores[some, -1])
+        if not len(better):
+            return
+        some, found = some[better], found[better]
+        found[found_ids == own_ids[some, None]] = -np.inf
+        all_scores = np.hstack((scores[some], found))
+        all_ids = np.hstack((ids[some], np.broadcast_to(found_ids, found.shape)))
+        best = np.lexsort((all_ids, -all_scores))[:, :k]
+        scores[some] = np.take_along_axis(all_scores, best, axis=1)
+        ids[some] = np.take_along_axis(all_ids, best, axis=1)
+        reach[some] = to_distances(some, scores[some, -1:])[:, 0] + slack[some]
+
+    everyone = np.arange(len(queries))
+    visit(root, everyone, to_distances(everyone, products(everyone, router[None]))[:, 0])
+    return scores, ids
 
 
 def scaled(vectors: DataFrame, scale: int) -> DataFrame:
@@ -151,13 +174,15 @@ def index(vectors: DataFrame, k: int) -> DataFrame:
     return shards.groupBy("size", "shard").applyInArrow(to_tree, "size int, length double, tree binary")
 
 
-def query_blocks(queries: DataFrame) -> Iterator[tuple[list[int], list[np.ndarray]]]:
-    """The queries in blocks of about ``QUERY_VALUES`` values."""
+def query_blocks(queries: DataFrame) -> Iterator[dict[int, tuple[np.ndarray, np.ndarray]]]:
+    """The ids and vectors of the queries by vector size, in blocks of about ``QUERY_VALUES`` values."""
     total = queries.agg(F.sum(F.size("v"))).first()[0] or 0
     blocks = -(-total // QUERY_VALUES)
     for block in range(blocks):
         part = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow()
-        yield part.column("vec_id").to_pylist(), list(part.column("v").to_numpy())
+        ids, vectors = part.column("vec_id").to_numpy(), part.column("v").to_numpy()
+        sizes = np.array([len(v) for v in vectors])
+        yield {int(n): (ids[sizes == n], np.stack(vectors[sizes == n])) for n in np.unique(sizes)}
 
 
 def top_k(vectors: DataFrame, is_query, k: int = 5, scale: int = 256) -> DataFrame:
@@ -171,20 +196,21 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, scale: int = 256) -> DataFra
     trees = checkpointed(index(ready, k))
     schema = "query_id bigint, vec_id bigint, score bigint"
     found = vectors.sparkSession.createDataFrame([], schema)
-    for ids, queries in query_blocks(ready.where(is_query)):
+    for block in query_blocks(ready.where(is_query)):
 
-        def run(batches: Iterator[pa.RecordBatch], ids=ids, queries=queries) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for size, length, tree in zip(*batch.columns, strict=True):
+                    if size.as_py() not in block:
+                        continue
                     router, root = pickle.loads(tree.as_buffer())
-                    rows = [
-                        (own, vec, score)
-                        for own, query in zip(ids, queries, strict=True)
-                        if len(query) == size.as_py()
-                        for score, vec in search(root, router, query, own, k, length.as_py())
-                    ]
-                    columns = zip(*rows, strict=True) if rows else ([], [], [])
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
+                    ids, queries = block[size.as_py()]
+                    for start in range(0, len(ids), GROUP):
+                        own = ids[start : start + GROUP]
+                        scores, others = search(root, router, queries[start : start + GROUP], own, k, length.as_py())
+                        query, place = np.nonzero(scores > -np.inf)
+                        columns = own[query], others[query, place], scores[query, place].astype(np.int64)
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
 
         found = found.unionByName(trees.mapInArrow(run, schema))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
