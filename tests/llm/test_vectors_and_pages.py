@@ -32,6 +32,20 @@ def test_top_k_matches_all_pairs(spark):
     assert mtree.top_k(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_limit_of_components_is_found_once_per_vector(spark):
+    largest = float(np.sqrt(2.0**52 / 2) / 256 - 1)
+    above = float(np.nextafter(largest, np.inf))
+    kept = [[largest, -largest], [0.5, -0.5], [largest]]
+    dropped = [[above, 0.0], [0.0, -above], [1.0, None], [float("nan"), 1.0], [1.0, -float("inf")], [None, None], [], None]
+    rows = [*enumerate(kept + dropped), (None, [1.0, 2.0])]
+    ready = mtree.scaled(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), 256)
+    assert {r.vec_id: r.v for r in ready.collect()} == {i: [float(np.floor(256 * x)) for x in v] for i, v in enumerate(kept)}
+    # What stands in a lambda function runs for every component.
+    plan = ready._jdf.queryExecution().optimizedPlan().toString()
+    lambdas = plan.split("lambdafunction(")[1:]
+    assert lambdas and not any("sqrt" in part.split(", lambda ", 1)[0].lower() for part in lambdas), plan
+
+
 def tree_of(vectors):
     """An M-tree over whole-number vectors whose ids are their places, with its routing vector and common length."""
     norms = (vectors**2).sum(axis=1)

nearest_vectors: find the limit of components once per vector

Symptom: all four scans of the embeddings in a vector search were slow, mostly JVM CPU time.
Evidence: the filter worked out the largest allowed component anew for every component, casting the whole array each time, so a row cost the square of its length. On 51,282 vectors a scan that returned only a few rows took 3 to 4 s.
Fix: compare the limit with the maximum and minimum of each vector instead.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 195 -> 170 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6002 -> 564 s, shuffle 0.33 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 384 -> 20 s, peak JVM execution memory of a task 69 -> 103 MB; with hot keys, at 0.6 GB of input CPU 258 -> 160 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -143,10 +143,11 @@ def search(
 def scaled(vectors: DataFrame, scale: int) -> DataFrame:
     """``(vec_id, v)`` with each component as ``floor(scale * x)``, for usable vectors."""
     value = F.col("embedding").cast("array<double>")
-    usable = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     # Sums of products stay whole numbers below 2^53, which doubles hold exactly.
-    largest = F.sqrt(F.lit(2.0**52) / F.size(value)) / scale - 1
-    ready = vectors.where(F.col("vec_id").isNotNull() & (F.size(value) > 0) & usable & F.forall(value, lambda x: F.abs(x) <= largest)).select(
+    largest = F.sqrt(F.try_divide(F.lit(2.0**52), F.size(value))) / scale - 1
+    # NaN counts as larger than all numbers, and an empty array has no maximum, so both fail the comparison.
+    usable = (F.array_max(value) <= largest) & (F.array_min(value) >= -largest) & F.forall(value, F.isnotnull)
+    ready = vectors.where(F.col("vec_id").isNotNull() & usable).select(
         F.col("vec_id").cast("bigint").alias("vec_id"), F.transform(value, lambda x: F.floor(x * scale).cast("double")).alias("v")
     )
     return one_row_per_id(ready, "vec_id", "v")
