@@ -5,6 +5,8 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import pickle
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -46,6 +48,22 @@ def test_limit_of_components_is_found_once_per_vector(spark):
     assert lambdas and not any("sqrt" in part.split(", lambda ", 1)[0].lower() for part in lambdas), plan
 
 
+def test_copies_are_found_without_sorting_by_whole_vectors(spark):
+    rows = [(i, [float(i % 3), 1.0]) for i in range(30)] + [(30, [1.0]), (31, [5.0, 1.0])]
+    trees = mtree.index(spark.createDataFrame(rows, "vec_id bigint, v array<double>"), 2)
+    indexed = []
+    for row in trees.collect():
+        pages = [pickle.loads(row.tree)[1]]
+        while pages:
+            page = pages.pop()
+            pages += page.children or []
+            indexed += [] if page.ids is None else page.ids.tolist()
+    assert sorted(indexed) == [*range(9), 30, 31]  # the three smallest ids of each vector
+    plan = trees._jdf.queryExecution().executedPlan().toString()
+    first_keys = re.findall(r"Sort \[([^ ,]+)", plan)
+    assert first_keys and not any("v#" in key for key in first_keys), plan
+
+
 def tree_of(vectors):
     """An M-tree over whole-number vectors whose ids are their places, with its routing vector and common length."""
     norms = (vectors**2).sum(axis=1)

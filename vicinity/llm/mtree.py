nearest_vectors: sort by hash to find equal vectors

Symptom: after its scans, a vector search spent most of its JVM CPU time on sorting.
Evidence: to find copies, rows were sorted by whole vectors, and Spark normalises every component of both vectors again at each comparison. On 51,282 vectors the three stages that sort took 12 s of task time.
Fix: sort by a hash of the vector first, so whole vectors are compared only where hashes are equal. The groups of copies stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 195 -> 170 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6002 -> 564 s, shuffle 0.33 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 384 -> 20 s, peak JVM execution memory of a task 69 -> 103 MB; with hot keys, at 0.6 GB of input CPU 258 -> 160 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -155,7 +155,8 @@ def scaled(vectors: DataFrame, scale: int) -> DataFrame:
 
 def index(vectors: DataFrame, k: int) -> DataFrame:
     """``(size, length, tree)``: one pickled M-tree per shard of the vectors ``(vec_id, v)``."""
-    copies = Window.partitionBy("v").orderBy("vec_id")
+    # Rows are sorted to find copies. Hashes settle the order of unequal vectors, which are slow to compare.
+    copies = Window.partitionBy(F.xxhash64("v"), "v").orderBy("vec_id")
     kept = vectors.withColumn("_rank", F.row_number().over(copies)).where(F.col("_rank") <= k + 1).drop("_rank")
     norm = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)
     sizes = kept.groupBy(F.size("v").alias("size")).agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.max(norm)).alias("length"))
